@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the side is proven small; otherwise leave it to a shuffle join.
+
+    The row count is one cheap job over a dimension table. Beyond the bound the
+    plan falls back to whatever the optimizer picks (sort-merge join, or a
+    broadcast chosen by adaptive execution from runtime sizes).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
