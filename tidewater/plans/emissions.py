@@ -126,3 +126,183 @@ def efficiency_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame
 
 def vessel_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return identity_components(traffic.vessel_identity_links(C.raw_positions(spark, root)))
+
+
+# DuckDB reference SQL over the landed tables (registered as views under their
+# names). Tests run it next to the jobs above and compare the results.
+
+_NUM = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _num(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '{_NUM}') THEN TRY_CAST(trim({col}) AS DOUBLE) END"
+
+
+def _flag(col: str) -> str:
+    return f"coalesce(upper(trim({col})) IN ('YES', 'TRUE', '1', 'X'), false)"
+
+
+STAGED_EMISSIONS_CTE = f"""
+raw_emissions AS (
+    SELECT r.*, {_num('r.reporting_period')} AS _year
+    FROM mrv_reports r, unnest(range(2018, 2025)) AS p(y)
+    WHERE contains(r.source_file, CAST(p.y AS VARCHAR))
+),
+stg_emissions AS (
+    SELECT
+        imo_number,
+        trim(vessel_name) AS vessel_name,
+        trim(ship_type) AS ship_type,
+        CASE WHEN _year = floor(_year) THEN CAST(_year AS INTEGER) END AS reporting_period,
+        trim(technical_efficiency) AS technical_efficiency,
+        trim(port_of_registry) AS port_of_registry,
+        {_num('total_co2_emissions_mt')} AS total_co2_emissions_mt,
+        {_num('co2_emissions_on_laden_voyages_mt')} AS co2_emissions_laden_mt,
+        {_num('co2_between_ms_ports_mt')} AS co2_between_eu_ports_mt,
+        {_num('co2_at_berth_mt')} AS co2_at_berth_mt,
+        {_num('total_fuel_consumption_mt')} AS total_fuel_consumption_mt,
+        CAST(NULL AS DOUBLE) AS fuel_at_berth_mt,
+        {_num('distance_travelled_nm')} AS distance_travelled_nm,
+        {_num('time_at_sea_hours')} AS time_at_sea_hours,
+        {_num('average_speed_knots')} AS average_speed_knots,
+        {_num('deadweight_tonnes')} AS deadweight_tonnes,
+        {_num('gross_tonnage')} AS gross_tonnage,
+        {_num('annual_average_eeoi')} AS eeoi,
+        {_num('co2_per_distance_kg_per_nm')} AS co2_per_nm_kg,
+        {_flag('monitoring_method_a')} AS monitoring_method_a,
+        {_flag('monitoring_method_b')} AS monitoring_method_b,
+        {_flag('monitoring_method_c')} AS monitoring_method_c,
+        {_flag('monitoring_method_d')} AS monitoring_method_d,
+        CAST(NULL AS TIMESTAMP) AS loaded_at
+    FROM raw_emissions
+    WHERE imo_number IS NOT NULL AND {_num('total_co2_emissions_mt')} > 0
+),
+stg_registry AS (
+    SELECT
+        regexp_replace(imo_number, '^\\s+|\\s+$', '', 'g') AS imo_number,
+        regexp_replace(vessel_name, '^\\s+|\\s+$', '', 'g') AS vessel_name,
+        regexp_replace(design_type, '^\\s+|\\s+$', '', 'g') AS design_type,
+        regexp_replace(hull_type, '^\\s+|\\s+$', '', 'g') AS hull_type,
+        CASE lower(trim(has_x_bow)) WHEN 'true' THEN true WHEN 'false' THEN false END AS has_x_bow,
+        CASE WHEN regexp_full_match(trim(build_year), '[+-]?[0-9]+') THEN TRY_CAST(trim(build_year) AS INTEGER) END AS build_year,
+        regexp_replace(owner, '^\\s+|\\s+$', '', 'g') AS owner,
+        regexp_replace(ship_category, '^\\s+|\\s+$', '', 'g') AS ship_category
+    FROM ship_registry
+),
+vessel_efficiency AS (
+    SELECT
+        e.imo_number, e.vessel_name, e.ship_type, e.reporting_period,
+        r.imo_number IS NOT NULL AS is_registry_design,
+        coalesce(r.design_type, 'Unknown') AS design_type,
+        coalesce(r.hull_type, 'Conventional') AS hull_type,
+        coalesce(r.has_x_bow, false) AS has_x_bow,
+        r.ship_category,
+        e.total_co2_emissions_mt, e.total_fuel_consumption_mt, e.distance_travelled_nm,
+        e.time_at_sea_hours, e.average_speed_knots, e.deadweight_tonnes, e.gross_tonnage, e.eeoi,
+        CASE WHEN e.distance_travelled_nm > 0
+             THEN round(e.total_co2_emissions_mt * 1000 / e.distance_travelled_nm, 2) END AS co2_kg_per_nm,
+        CASE WHEN e.distance_travelled_nm > 0 AND e.deadweight_tonnes > 0
+             THEN round(e.total_co2_emissions_mt * 1e6 / (e.distance_travelled_nm * e.deadweight_tonnes), 4) END
+             AS co2_g_per_dwt_nm,
+        CASE WHEN e.distance_travelled_nm > 0
+             THEN round(e.total_fuel_consumption_mt * 1000 / e.distance_travelled_nm, 2) END AS fuel_kg_per_nm,
+        percent_rank() OVER (
+            PARTITION BY e.ship_type, e.reporting_period
+            ORDER BY CASE WHEN e.distance_travelled_nm > 0
+                          THEN e.total_co2_emissions_mt / e.distance_travelled_nm END ASC NULLS LAST
+        ) AS efficiency_rank_pct
+    FROM stg_emissions e LEFT JOIN stg_registry r ON e.imo_number = r.imo_number
+)
+"""
+
+STAGE_EMISSIONS_SQL = f"WITH {STAGED_EMISSIONS_CTE} SELECT * FROM stg_emissions"
+
+STAGE_REGISTRY_SQL = f"WITH {STAGED_EMISSIONS_CTE} SELECT * FROM stg_registry"
+
+VESSEL_EFFICIENCY_SQL = f"WITH {STAGED_EMISSIONS_CTE} SELECT * FROM vessel_efficiency"
+
+FLEET_OVERVIEW_SQL = f"""WITH {STAGED_EMISSIONS_CTE}
+SELECT
+    ship_type, hull_type, reporting_period,
+    count(DISTINCT imo_number) AS vessel_count,
+    count(DISTINCT CASE WHEN is_registry_design THEN imo_number END) AS registry_vessel_count,
+    count(DISTINCT CASE WHEN has_x_bow THEN imo_number END) AS x_bow_vessel_count,
+    round(sum(total_co2_emissions_mt), 0) AS total_co2_mt,
+    round(avg(total_co2_emissions_mt), 1) AS avg_co2_per_vessel_mt,
+    round(avg(co2_kg_per_nm), 2) AS avg_co2_kg_per_nm,
+    round(median(co2_kg_per_nm), 2) AS median_co2_kg_per_nm,
+    round(sum(total_fuel_consumption_mt), 0) AS total_fuel_mt,
+    round(avg(fuel_kg_per_nm), 2) AS avg_fuel_kg_per_nm,
+    round(sum(distance_travelled_nm), 0) AS total_distance_nm,
+    round(avg(average_speed_knots), 1) AS avg_speed_knots,
+    round(sum(time_at_sea_hours), 0) AS total_time_at_sea_hours,
+    round(avg(eeoi), 6) AS avg_eeoi,
+    round(avg(efficiency_rank_pct), 3) AS avg_efficiency_rank
+FROM vessel_efficiency
+WHERE distance_travelled_nm > 0
+GROUP BY ship_type, hull_type, reporting_period
+"""
+
+HULL_TYPE_COMPARISON_SQL = f"""WITH {STAGED_EMISSIONS_CTE}
+SELECT
+    hull_type,
+    count(DISTINCT imo_number) AS vessel_count,
+    round(avg(co2_kg_per_nm), 2) AS avg_co2_kg_per_nm,
+    round(avg(fuel_kg_per_nm), 2) AS avg_fuel_kg_per_nm,
+    round(avg(efficiency_rank_pct), 3) AS avg_efficiency_rank
+FROM vessel_efficiency
+WHERE distance_travelled_nm > 0
+GROUP BY hull_type
+ORDER BY avg_co2_kg_per_nm ASC NULLS LAST, hull_type
+"""
+
+EMISSIONS_BY_REGISTRY_PORT_SQL = f"""WITH {STAGED_EMISSIONS_CTE}
+SELECT port_of_registry, reporting_period,
+       count(DISTINCT imo_number) AS ships, count(*) AS rows,
+       sum(total_co2_emissions_mt) AS total_co2_mt, sum(distance_travelled_nm) AS total_distance_nm
+FROM stg_emissions GROUP BY port_of_registry, reporting_period
+"""
+
+TOP_EMITTERS_PER_YEAR_SQL = f"""WITH {STAGED_EMISSIONS_CTE},
+ship_years AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY imo_number, reporting_period
+            ORDER BY total_co2_emissions_mt DESC NULLS LAST, design_type ASC NULLS LAST) AS _rn
+        FROM vessel_efficiency
+        WHERE imo_number IS NOT NULL AND reporting_period IS NOT NULL)
+    WHERE _rn = 1
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+            PARTITION BY reporting_period ORDER BY total_co2_emissions_mt DESC, imo_number) AS rank,
+        sum(total_co2_emissions_mt) OVER (PARTITION BY reporting_period) AS _year_co2
+    FROM ship_years
+)
+SELECT reporting_period, CAST(rank AS INTEGER) AS rank, imo_number, vessel_name, ship_type, hull_type,
+       total_co2_emissions_mt, co2_kg_per_nm, total_co2_emissions_mt * 100 / _year_co2 AS share_pct
+FROM ranked WHERE rank <= 10
+"""
+
+VESSELS_MISSING_REPORTS_SQL = f"""WITH {STAGED_EMISSIONS_CTE},
+years AS (SELECT DISTINCT imo_number, reporting_period FROM stg_emissions WHERE reporting_period IS NOT NULL),
+nexts AS (
+    SELECT imo_number, reporting_period AS last_reported,
+           lead(reporting_period) OVER (PARTITION BY imo_number ORDER BY reporting_period) AS next_report
+    FROM years
+)
+SELECT * FROM nexts
+WHERE last_reported < (SELECT max(reporting_period) FROM years)
+  AND (next_report IS NULL OR next_report <> last_reported + 1)
+"""
+
+ORACLE_SQL = {
+    "stage_emissions": STAGE_EMISSIONS_SQL,
+    "stage_registry": STAGE_REGISTRY_SQL,
+    "vessel_efficiency": VESSEL_EFFICIENCY_SQL,
+    "fleet_overview": FLEET_OVERVIEW_SQL,
+    "hull_type_comparison": HULL_TYPE_COMPARISON_SQL,
+    "emissions_by_registry_port": EMISSIONS_BY_REGISTRY_PORT_SQL,
+    "top_emitters_per_year": TOP_EMITTERS_PER_YEAR_SQL,
+    "vessels_missing_reports": VESSELS_MISSING_REPORTS_SQL,
+}

@@ -1,3 +1,5 @@
-"""Reference SQL for DuckDB, keyed by query name (filled per query module)."""
+"""Reference SQL for DuckDB, keyed by query name, gathered from the job modules."""
 
-ORACLE_SQL: dict[str, str] = {}
+from tidewater.plans import emissions, positions, weather
+
+ORACLE_SQL: dict[str, str] = {**emissions.ORACLE_SQL, **positions.ORACLE_SQL, **weather.ORACLE_SQL}

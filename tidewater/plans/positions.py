@@ -79,3 +79,88 @@ def weather_exposure_per_ship(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_by_sea_state(spark: SparkSession, root: str) -> DataFrame:
     return traffic.speed_by_sea_state(C.vessel_voyages(spark, root))
+
+
+# DuckDB reference SQL over the landed tables (registered as views under their
+# names). Tests run it next to the jobs above and compare the results. The
+# nearest-forecast reference is the plain theta join, independent of the grid.
+
+RAW_POSITIONS_CTE = r"""
+parsed AS (
+    SELECT seq, received_at, payload,
+           json_valid(payload) AS _valid,
+           CASE WHEN json_valid(payload) THEN json_extract(payload, '$.Message.PositionReport') END AS _rep
+    FROM ais_messages
+),
+accepted AS (
+    SELECT seq, date_trunc('second', received_at) AS received_at,
+        coalesce(json_extract_string(payload, '$.MetaData.MMSI'), '') AS mmsi,
+        coalesce(json_extract_string(payload, '$.MetaData.IMO'), '') AS imo_number,
+        coalesce(regexp_replace(json_extract_string(payload, '$.MetaData.ShipName'), '^\s+|\s+$', '', 'g'), '') AS vessel_name,
+        TRY_CAST(json_extract(payload, '$.MetaData.ShipType') AS INTEGER) AS ship_type,
+        TRY_CAST(json_extract(_rep, '$.Latitude') AS DOUBLE) AS latitude,
+        TRY_CAST(json_extract(_rep, '$.Longitude') AS DOUBLE) AS longitude,
+        TRY_CAST(json_extract(_rep, '$.Sog') AS DOUBLE) AS speed_knots,
+        TRY_CAST(json_extract(_rep, '$.Cog') AS DOUBLE) AS course,
+        TRY_CAST(json_extract(_rep, '$.TrueHeading') AS DOUBLE) AS heading,
+        coalesce(regexp_replace(json_extract_string(payload, '$.MetaData.Destination'), '^\s+|\s+$', '', 'g'), '') AS destination,
+        TRY_CAST(json_extract(_rep, '$.NavigationalStatus') AS INTEGER) AS navigation_status,
+        json_extract_string(payload, '$.MessageType') AS message_type
+    FROM parsed
+    WHERE _valid AND json_type(_rep) = 'OBJECT' AND len(json_keys(_rep)) > 0
+),
+raw_positions AS (
+    SELECT mmsi, imo_number, vessel_name, ship_type, latitude, longitude, speed_knots, course, heading,
+           destination, navigation_status, message_type, received_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY mmsi, received_at ORDER BY seq DESC) AS _rn
+        FROM accepted
+        WHERE latitude BETWEEN 58 AND 65 AND longitude BETWEEN 0 AND 10)
+    WHERE _rn = 1
+),
+stg_positions AS (
+    SELECT mmsi, imo_number, vessel_name, ship_type AS ship_type_code, latitude, longitude, speed_knots,
+           course, heading, destination, navigation_status, received_at
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY mmsi, date_trunc('minute', received_at)
+                                     ORDER BY received_at DESC) AS _rn
+        FROM raw_positions
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND mmsi IS NOT NULL)
+    WHERE _rn = 1
+)
+"""
+
+CAPTURE_POSITIONS_SQL = f"WITH {RAW_POSITIONS_CTE} SELECT * FROM raw_positions"
+
+STAGE_POSITIONS_SQL = f"WITH {RAW_POSITIONS_CTE} SELECT * FROM stg_positions"
+
+
+def _vessel_voyages_sql() -> str:
+    from tidewater.plans.weather import RAW_WEATHER_CTE
+
+    return f"""WITH {RAW_POSITIONS_CTE}, {RAW_WEATHER_CTE},
+cands AS (
+    SELECT p.*, w.forecast_time, w.latitude AS w_lat, w.longitude AS w_lon,
+           w.wave_height_m, w.wind_speed_ms, w.wind_speed_knots, w.sea_state, w.water_temperature_c,
+           row_number() OVER (
+               PARTITION BY p.mmsi, p.received_at
+               ORDER BY abs(p.latitude - w.latitude) + abs(p.longitude - w.longitude),
+                        abs(date_diff('hour', date_trunc('hour', p.received_at), date_trunc('hour', w.forecast_time))),
+                        w.forecast_time, w.latitude, w.longitude) AS _rn
+    FROM stg_positions p LEFT JOIN stg_weather w
+      ON abs(p.latitude - w.latitude) < 2 AND abs(p.longitude - w.longitude) < 2
+     AND abs(date_diff('hour', date_trunc('hour', p.received_at), date_trunc('hour', w.forecast_time))) < 6
+)
+SELECT mmsi, imo_number, vessel_name, ship_type_code, latitude, longitude, speed_knots, course, heading,
+       destination, navigation_status, received_at, date_trunc('day', received_at) AS voyage_date,
+       wave_height_m, wind_speed_ms, wind_speed_knots, sea_state, water_temperature_c
+FROM cands WHERE _rn = 1
+"""
+
+
+VESSEL_VOYAGES_SQL = _vessel_voyages_sql()
+
+ORACLE_SQL = {
+    "capture_positions_stream": CAPTURE_POSITIONS_SQL,
+    "stage_positions": STAGE_POSITIONS_SQL,
+    "vessel_voyages": VESSEL_VOYAGES_SQL,
+}
