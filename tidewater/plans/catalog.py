@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import efficiency, staging, weather
 from tidewater.operators.nearest_weather import vessel_voyages as _voyages
-from tidewater.session import prepare, read_table
+from tidewater.session import prepare, read_table, spread
 from tidewater.sources import ais, forecasts
 from tidewater.sources.emission_reports import DEFAULT_PERIODS, ingest_emission_reports
 from tidewater.sources.registry import load_registry
@@ -30,12 +30,12 @@ def registry_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "ais_messages")
+    return spread(read_table(spark, root, "ais_messages"))
 
 
 def forecast_docs(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "forecast_docs")
+    return spread(read_table(spark, root, "forecast_docs"))
 
 
 def raw_positions(spark: SparkSession, root: str) -> DataFrame:

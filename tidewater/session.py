@@ -62,3 +62,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read one landed input table by name from a folder of Parquet tables."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df):
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A landed table written as one unsplittable file scans in a single task,
+    which would then parse every message alone. Large inputs already scan in
+    many partitions and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

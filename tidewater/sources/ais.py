@@ -70,16 +70,28 @@ def parse_messages(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
     Per-second de-duplication is not applied here.
     """
     lat_lo, lat_hi, lon_lo, lon_hi = box
-    j = F.from_json(F.col("payload"), MESSAGE_SCHEMA)
-    report_text = j["Message"]["PositionReport"]
-    report = F.from_json(report_text, REPORT_SCHEMA)
-    meta = j["MetaData"]
-    parsed = messages.select(
+    # Parse each payload once: the struct is its own projection, so the field
+    # reads below share one parse instead of re-parsing per field.
+    step = messages.select(
         F.col("seq"),
         F.col("received_at").cast("timestamp_ntz").alias("received_at_exact"),
         F.col("payload"),
         is_json(F.col("payload")).alias("_valid"),
-        (F.size(F.json_object_keys(report_text)) > 0).alias("_has_report"),
+        F.from_json(F.col("payload"), MESSAGE_SCHEMA).alias("_j"),
+    )
+    step = step.select(
+        "*",
+        F.from_json(F.col("_j.Message.PositionReport"), REPORT_SCHEMA).alias("_r"),
+        (F.size(F.json_object_keys(F.col("_j.Message.PositionReport"))) > 0).alias("_has_report"),
+    )
+    meta = F.col("_j.MetaData")
+    report = F.col("_r")
+    parsed = step.select(
+        "seq",
+        "received_at_exact",
+        "payload",
+        "_valid",
+        "_has_report",
         _text_or_blank(meta["MMSI"], False).alias("mmsi"),
         _text_or_blank(meta["IMO"], False).alias("imo_number"),
         _text_or_blank(meta["ShipName"], True).alias("vessel_name"),
@@ -91,7 +103,7 @@ def parse_messages(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
         report["TrueHeading"].alias("heading"),
         _text_or_blank(meta["Destination"], True).alias("destination"),
         report["NavigationalStatus"].alias("navigation_status"),
-        j["MessageType"].alias("message_type"),
+        F.col("_j.MessageType").alias("message_type"),
     )
     inside = F.col("latitude").between(lat_lo, lat_hi) & F.col("longitude").between(lon_lo, lon_hi)
     reason = (
@@ -114,18 +126,23 @@ def accepted_positions(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
     return parse_messages(messages, box).where(F.col("reason").isNull()).drop("reason", "payload")
 
 
-def latest_arrival_per_second(positions: DataFrame) -> DataFrame:
+def latest_arrival_per_second(positions: DataFrame, keep: Column | None = None) -> DataFrame:
     """Keep, per ship and second, the position with the highest ``seq``.
 
     An aggregate of ``max(struct(seq, ...))`` rather than a window: it combines
     map-side, so a ship that sends a large share of all messages is reduced
-    before the shuffle instead of landing whole in one task.
+    before the shuffle instead of landing whole in one task. With ``keep``,
+    only rows where it holds compete, and groups without such rows are dropped
+    after the aggregate; parsed messages then need no filter that the optimizer
+    would push below the parse (and so parse again).
     """
-    payload_cols = [c for c in positions.columns if c not in ("mmsi", "received_at", "seq")]
-    best = F.max(F.struct(F.col("seq"), *[F.col(c) for c in payload_cols])).alias("_best")
-    return positions.groupBy("mmsi", "received_at").agg(best).select(
-        "mmsi", "received_at", "_best.*"
-    )
+    payload_cols = [c for c in positions.columns if c not in ("mmsi", "received_at", "seq", "reason")]
+    rec = F.struct(F.col("seq"), *[F.col(c) for c in payload_cols])
+    best = F.max(rec if keep is None else F.when(keep, rec)).alias("_best")
+    out = positions.groupBy("mmsi", "received_at").agg(best)
+    if keep is not None:
+        out = out.where(F.col("_best").isNotNull())
+    return out.select("mmsi", "received_at", "_best.*")
 
 
 def capture_rows(
@@ -136,7 +153,8 @@ def capture_rows(
     ``keep_seq`` keeps the arrival number, which sinks use to resolve a ship and
     second seen again in a later micro-batch.
     """
-    kept = latest_arrival_per_second(accepted_positions(messages, box).drop("received_at_exact"))
+    parsed = parse_messages(messages, box).drop("received_at_exact", "payload")
+    kept = latest_arrival_per_second(parsed, F.col("reason").isNull())
     stamp = loaded_at if loaded_at is not None else F.localtimestamp()
     extra = ["seq"] if keep_seq else []
     return kept.select(*RAW_POSITION_COLUMNS, stamp.alias("loaded_at"), *extra)
@@ -145,17 +163,14 @@ def capture_rows(
 def quarantine_rows(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
     """Every message position capture does not keep, with the first reason that applies.
 
-    Duplicates are in-box messages whose ship and second hold a higher ``seq``;
-    found with a window over (mmsi, second), a group holding a handful of rows.
+    Duplicates are in-box messages whose ship and second hold a higher ``seq``,
+    found with a window over (mmsi, second), a group of a handful of rows. The
+    final filter reads the window's output, so it stays above the parse.
     """
     parsed = parse_messages(messages, box)
-    top_seq = F.max("seq").over(Window.partitionBy("mmsi", "received_at"))
-    inbox = (
-        parsed.where(F.col("reason").isNull())
-        .withColumn("_top", top_seq)
-        .where(F.col("seq") < F.col("_top"))
-        .withColumn("reason", F.lit(DUPLICATE))
+    top_seq = F.max(F.when(F.col("reason").isNull(), F.col("seq"))).over(Window.partitionBy("mmsi", "received_at"))
+    final = F.coalesce(F.col("reason"), F.when(F.col("seq") < top_seq, F.lit(DUPLICATE)))
+    return (
+        parsed.select("seq", F.col("received_at_exact").alias("received_at"), final.alias("reason"), "payload")
+        .where(F.col("reason").isNotNull())
     )
-    rejected = parsed.where(F.col("reason").isNotNull())
-    cols = [F.col("seq"), F.col("received_at_exact").alias("received_at"), F.col("reason"), F.col("payload")]
-    return rejected.select(*cols).unionByName(inbox.select(*cols))

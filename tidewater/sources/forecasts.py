@@ -86,9 +86,15 @@ def audit_documents(docs: DataFrame) -> DataFrame:
 
 def forecast_entries(docs: DataFrame) -> DataFrame:
     """Every entry of every valid document, with the document's point, fetch time and id."""
-    valid = audit_documents(docs).where(F.col("status") == OK)
-    exploded = valid.select(
-        "doc_id", "latitude", "longitude", "fetched_at", F.explode("_entries").alias("e")
+    audited = audit_documents(docs)
+    # Invalid documents explode an empty list: no filter for the optimizer to
+    # push below the parse, so each payload is parsed once.
+    exploded = audited.select(
+        "doc_id",
+        "latitude",
+        "longitude",
+        "fetched_at",
+        F.explode(F.when(F.col("status") == OK, F.col("_entries"))).alias("e"),
     )
     details = F.col("e")["data"]["instant"]["details"]
     return exploded.select(

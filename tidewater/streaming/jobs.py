@@ -5,7 +5,9 @@ and operator state under a checkpoint folder, and writes each micro-batch with
 ``foreachBatch`` into a sink that tolerates replays:
 
 - windowed counts run in *update* mode and land in a ``BatchLog`` keyed by
-  window; readers keep each key's newest version. Rows behind the watermark
+  window; readers keep each key's newest version. Counts of accepted
+  positions are conditional aggregates over all parsed messages, not a filter,
+  which the optimizer would push below the JSON parse and re-parse per field. Rows behind the watermark
   are dropped by Spark's state eviction, and every window, including those
   still open when the input ends, is in the table after the run;
 - sessions need *append* mode (Spark closes a session once the watermark
@@ -96,9 +98,10 @@ def latest_position(
     spark, messages_path, out_path, checkpoint, grain="1 minute", lateness=DEFAULT_LATENESS, max_files=None
 ) -> DataFrame:
     """Last position of each ship in each tumbling window of ``grain``."""
-    rows = _accepted_stream(spark, messages_path, lateness, max_files).where(F.col("reason").isNull())
+    rows = _accepted_stream(spark, messages_path, lateness, max_files)
+    accepted = F.col("reason").isNull()
     best = F.max(
-        F.struct(
+        F.when(accepted, F.struct(
             F.col("received_at_exact").alias("received_at"),
             "seq",
             "latitude",
@@ -106,15 +109,16 @@ def latest_position(
             "speed_knots",
             "course",
             "heading",
-        )
+        ))
     ).alias("_b")
     agg = rows.groupBy("mmsi", F.window("_et", grain).alias("_w")).agg(best).select(
         "mmsi",
         _ntz(F.col("_w.start")).alias("window_start"),
         _ntz(F.col("_w.end")).alias("window_end"),
-        "_b.*",
+        "_b",
     )
-    return _run_keyed(spark, agg, out_path, checkpoint, ["mmsi", "window_start"])
+    out = _run_keyed(spark, agg, out_path, checkpoint, ["mmsi", "window_start"])
+    return out.where(F.col("_b").isNotNull()).select("mmsi", "window_start", "window_end", "_b.*")
 
 
 def message_counts(spark, messages_path, out_path, checkpoint, lateness=DEFAULT_LATENESS, max_files=None) -> DataFrame:
@@ -135,24 +139,30 @@ def distinct_ships_approx(
     spark, messages_path, out_path, checkpoint, lateness=DEFAULT_LATENESS, rsd=0.01, max_files=None
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct ships per ten-minute window."""
-    rows = _accepted_stream(spark, messages_path, lateness, max_files).where(F.col("reason").isNull())
+    rows = _accepted_stream(spark, messages_path, lateness, max_files)
+    accepted = F.col("reason").isNull()
     agg = (
         rows.groupBy(F.window("_et", "10 minutes").alias("_w"))
-        .agg(F.approx_count_distinct("mmsi", rsd).alias("ships"))
-        .select(_ntz(F.col("_w.start")).alias("window_start"), "ships")
+        .agg(
+            F.approx_count_distinct(F.when(accepted, F.col("mmsi")), rsd).alias("ships"),
+            F.count_if(accepted).alias("_accepted"),
+        )
+        .select(_ntz(F.col("_w.start")).alias("window_start"), "ships", "_accepted")
     )
-    return _run_keyed(spark, agg, out_path, checkpoint, ["window_start"])
+    out = _run_keyed(spark, agg, out_path, checkpoint, ["window_start"])
+    return out.where(F.col("_accepted") > 0).drop("_accepted")
 
 
 def rejected_counts(spark, messages_path, out_path, checkpoint, lateness=DEFAULT_LATENESS, max_files=None) -> DataFrame:
     """Rejected messages per ten-minute window and reason (duplicates excluded)."""
-    rows = _accepted_stream(spark, messages_path, lateness, max_files).where(F.col("reason").isNotNull())
+    rows = _accepted_stream(spark, messages_path, lateness, max_files)
     agg = (
         rows.groupBy(F.window("_et", "10 minutes").alias("_w"), "reason")
         .agg(F.count(F.lit(1)).alias("rejected"))
         .select(_ntz(F.col("_w.start")).alias("window_start"), "reason", "rejected")
     )
-    return _run_keyed(spark, agg, out_path, checkpoint, ["window_start", "reason"])
+    out = _run_keyed(spark, agg, out_path, checkpoint, ["window_start", "reason"])
+    return out.where(F.col("reason").isNotNull())
 
 
 def region_traffic(spark, messages_path, out_path, checkpoint, lateness=DEFAULT_LATENESS, max_files=None) -> DataFrame:
@@ -161,14 +171,19 @@ def region_traffic(spark, messages_path, out_path, checkpoint, lateness=DEFAULT_
     Distinct counts are not available on streams, so each window keeps the set
     of its ships in state (bounded by the ships in one region and window).
     """
-    rows = _accepted_stream(spark, messages_path, lateness, max_files).where(F.col("reason").isNull())
+    rows = _accepted_stream(spark, messages_path, lateness, max_files)
+    accepted = F.col("reason").isNull()
     region = coastal_region(F.col("latitude"), F.col("longitude"))
     agg = (
         rows.groupBy(F.window("_et", "10 minutes", "5 minutes").alias("_w"), region.alias("region"))
-        .agg(F.size(F.collect_set("mmsi")).cast("long").alias("ships"), F.count(F.lit(1)).alias("positions"))
+        .agg(
+            F.size(F.collect_set(F.when(accepted, F.col("mmsi")))).cast("long").alias("ships"),
+            F.count_if(accepted).alias("positions"),
+        )
         .select(_ntz(F.col("_w.start")).alias("window_start"), "region", "ships", "positions")
     )
-    return _run_keyed(spark, agg, out_path, checkpoint, ["window_start", "region"])
+    out = _run_keyed(spark, agg, out_path, checkpoint, ["window_start", "region"])
+    return out.where(F.col("positions") > 0)
 
 
 # --- sessions (append mode plus an end-of-input drain) ------------------------------------

@@ -26,8 +26,13 @@ def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(posixpath.basename(path.rstrip("/")))
     if single_file:
         parent, name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        stream = reader.parquet(path)
+    # A landing folder of a few large files reads each micro-batch in a few
+    # tasks; spread such batches over the cores before parsing.
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if len(files) < cores else stream
 
 
 def event_time(col: str = "received_at") -> Column:
