@@ -18,51 +18,51 @@ from tidewater.functions.labels import SEA_STATES
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def not_null(column: str) -> tuple[str, str, Column]:
-    return ("not_null", column, F.col(column).isNull())
-
-
-def positive(column: str) -> tuple[str, str, Column]:
-    return ("positive_co2", column, F.col(column) <= 0)
-
-
-def valid_imo(column: str) -> tuple[str, str, Column]:
-    """Seven characters that spell a whole number in 32-bit range; NULL passes."""
-    text = F.col(column)
-    as_int = F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast("long"))
-    bad = (F.length(text) != 7) | as_int.isNull() | (as_int < INT_MIN) | (as_int > INT_MAX)
-    return ("valid_imo", column, text.isNotNull() & bad)
-
-
-def accepted_values(column: str, values: list[str]) -> tuple[str, str, Column]:
-    return ("accepted_values", column, F.col(column).isNotNull() & ~F.col(column).isin(values))
-
-
-# relation -> checks, in report order. ``unique`` is handled separately.
+def _condition(check: str, column: str, args) -> Column | None:
+    """The violation condition of one row check (``unique`` has none)."""
+    c = F.col(column)
+    if check == "not_null":
+        return c.isNull()
+    if check == "positive_co2":
+        return c <= 0
+    if check == "valid_imo":
+        # Seven characters spelling a whole number in 32-bit range; NULL passes.
+        as_int = F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), c.try_cast("long"))
+        bad = (F.length(c) != 7) | as_int.isNull() | (as_int < INT_MIN) | (as_int > INT_MAX)
+        return c.isNotNull() & bad
+    if check == "accepted_values":
+        return c.isNotNull() & ~c.isin(list(args))
+    if check == "unique":
+        return None
+    raise ValueError(f"unknown check {check}")
+
+
+# relation -> checks (check name, column, arguments), in report order.
 CHECKS: list[tuple[str, list]] = [
     (
         "stage_emissions",
         [
-            not_null("imo_number"),
-            not_null("reporting_period"),
-            not_null("total_co2_emissions_mt"),
-            positive("total_co2_emissions_mt"),
-            valid_imo("imo_number"),
+            ("not_null", "imo_number", None),
+            ("not_null", "reporting_period", None),
+            ("not_null", "total_co2_emissions_mt", None),
+            ("positive_co2", "total_co2_emissions_mt", None),
+            ("valid_imo", "imo_number", None),
         ],
     ),
-    ("stage_positions", [not_null("mmsi")]),
-    ("stage_weather", [not_null("forecast_time"), accepted_values("sea_state", SEA_STATES)]),
-    ("stage_registry", [not_null("imo_number"), not_null("has_x_bow"), ("unique", "imo_number", None)]),
-    ("vessel_efficiency", [not_null("imo_number"), not_null("reporting_period")]),
-    ("fleet_overview", [not_null("ship_type"), not_null("reporting_period")]),
-    ("vessel_voyages", [not_null("mmsi")]),
-    ("weather_conditions", [not_null("region"), not_null("forecast_date")]),
+    ("stage_positions", [("not_null", "mmsi", None)]),
+    ("stage_weather", [("not_null", "forecast_time", None), ("accepted_values", "sea_state", tuple(SEA_STATES))]),
+    ("stage_registry", [("not_null", "imo_number", None), ("not_null", "has_x_bow", None), ("unique", "imo_number", None)]),
+    ("vessel_efficiency", [("not_null", "imo_number", None), ("not_null", "reporting_period", None)]),
+    ("fleet_overview", [("not_null", "ship_type", None), ("not_null", "reporting_period", None)]),
+    ("vessel_voyages", [("not_null", "mmsi", None)]),
+    ("weather_conditions", [("not_null", "region", None), ("not_null", "forecast_date", None)]),
 ]
 
 
 def _relation_report(spark: SparkSession, relation: str, df: DataFrame, checks: list) -> DataFrame:
     parts = []
-    row_checks = [(n, c, cond) for n, c, cond in checks if cond is not None]
+    built = [(n, c, _condition(n, c, a)) for n, c, a in checks]
+    row_checks = [(n, c, cond) for n, c, cond in built if cond is not None]
     if row_checks:
         agg = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(row_checks)])
         stack = ", ".join(
@@ -71,7 +71,7 @@ def _relation_report(spark: SparkSession, relation: str, df: DataFrame, checks:
         parts.append(
             agg.selectExpr(f"stack({len(row_checks)}, {stack}) as (check_name, column_name, violations)")
         )
-    for name, column, cond in checks:
+    for name, column, cond in built:
         if cond is None:
             dup = (
                 df.where(F.col(column).isNotNull())
