@@ -296,7 +296,43 @@ WHERE last_reported < (SELECT max(reporting_period) FROM years)
   AND (next_report IS NULL OR next_report <> last_reported + 1)
 """
 
+EMISSION_FACTOR_OUTLIERS_SQL = f"""WITH {STAGED_EMISSIONS_CTE}
+SELECT imo_number, reporting_period, total_co2_emissions_mt, total_fuel_consumption_mt,
+       total_co2_emissions_mt / total_fuel_consumption_mt AS factor
+FROM stg_emissions
+WHERE total_fuel_consumption_mt > 0
+  AND (total_co2_emissions_mt / total_fuel_consumption_mt < 2.7 OR total_co2_emissions_mt / total_fuel_consumption_mt > 3.3)
+"""
+
+REPORTED_VS_COMPUTED_INTENSITY_SQL = f"""WITH {STAGED_EMISSIONS_CTE},
+c AS (
+    SELECT imo_number, reporting_period, co2_per_nm_kg,
+           total_co2_emissions_mt * 1000 / distance_travelled_nm AS computed_kg_per_nm
+    FROM stg_emissions WHERE distance_travelled_nm > 0 AND co2_per_nm_kg IS NOT NULL
+)
+SELECT *, (co2_per_nm_kg - computed_kg_per_nm) / computed_kg_per_nm AS rel_diff
+FROM c WHERE abs((co2_per_nm_kg - computed_kg_per_nm) / computed_kg_per_nm) > 0.02
+"""
+
+FLEET_TOTALS_CUBE_SQL = f"""WITH {STAGED_EMISSIONS_CTE}
+SELECT ship_type, hull_type, reporting_period,
+       grouping(ship_type) = 0 AS by_ship_type, grouping(hull_type) = 0 AS by_hull_type,
+       grouping(reporting_period) = 0 AS by_period,
+       count(DISTINCT imo_number) AS ships, count(*) AS ship_years,
+       sum(total_co2_emissions_mt) AS total_co2_mt, sum(total_fuel_consumption_mt) AS total_fuel_mt,
+       sum(distance_travelled_nm) AS total_distance_nm,
+       sum(CASE WHEN total_co2_emissions_mt IS NOT NULL AND distance_travelled_nm IS NOT NULL
+                THEN total_co2_emissions_mt * 1000 END)
+         / sum(CASE WHEN total_co2_emissions_mt IS NOT NULL AND distance_travelled_nm IS NOT NULL
+                    THEN distance_travelled_nm END) AS co2_kg_per_nm_weighted
+FROM vessel_efficiency WHERE distance_travelled_nm > 0
+GROUP BY CUBE (ship_type, hull_type, reporting_period)
+"""
+
 ORACLE_SQL = {
+    "emission_factor_outliers": EMISSION_FACTOR_OUTLIERS_SQL,
+    "reported_vs_computed_intensity": REPORTED_VS_COMPUTED_INTENSITY_SQL,
+    "fleet_totals_cube": FLEET_TOTALS_CUBE_SQL,
     "stage_emissions": STAGE_EMISSIONS_SQL,
     "stage_registry": STAGE_REGISTRY_SQL,
     "vessel_efficiency": VESSEL_EFFICIENCY_SQL,

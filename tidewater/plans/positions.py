@@ -159,7 +159,77 @@ FROM cands WHERE _rn = 1
 
 VESSEL_VOYAGES_SQL = _vessel_voyages_sql()
 
+_REGION_CASE = """CASE
+        WHEN latitude BETWEEN 62 AND 63 AND longitude BETWEEN 4 AND 6 THEN 'Sunnmore'
+        WHEN latitude BETWEEN 60 AND 61 AND longitude BETWEEN 4.5 AND 6 THEN 'Bergen / Hordaland'
+        WHEN latitude BETWEEN 63 AND 64 AND longitude BETWEEN 9.5 AND 11 THEN 'Trondheim / Trondelag'
+        WHEN latitude BETWEEN 58.5 AND 59.5 AND longitude BETWEEN 5 AND 6.5 THEN 'Stavanger / Rogaland'
+        WHEN longitude < 5 THEN 'Offshore Norwegian Sea'
+        ELSE 'Other Norwegian Coast' END"""
+
+AREA_TRAFFIC_DENSITY_SQL = f"""WITH {RAW_POSITIONS_CTE}
+SELECT date_trunc('day', received_at) AS day,
+       CAST(floor(latitude * 10) AS INTEGER) AS lat_cell, CAST(floor(longitude * 10) AS INTEGER) AS lon_cell,
+       count(DISTINCT mmsi) AS ships, count(*) AS positions
+FROM stg_positions GROUP BY ALL
+"""
+
+REGION_DAILY_TRAFFIC_SQL = f"""WITH {RAW_POSITIONS_CTE}
+SELECT {_REGION_CASE} AS region, date_trunc('day', received_at) AS day,
+       count(DISTINCT mmsi) AS ships, count(*) AS positions,
+       avg(CASE WHEN speed_knots <= 102 THEN speed_knots END) AS avg_speed_knots
+FROM stg_positions GROUP BY ALL
+"""
+
+DESTINATION_TRAFFIC_SQL = f"""WITH {RAW_POSITIONS_CTE},
+d AS (SELECT trim(regexp_replace(upper(destination), '\s+', ' ', 'g')) AS dest,
+             date_trunc('day', received_at) AS day, mmsi FROM stg_positions)
+SELECT dest, day, count(DISTINCT mmsi) AS ships, count(*) AS positions
+FROM d WHERE dest IS NOT NULL AND dest <> '' GROUP BY ALL
+"""
+
+DAILY_TRACK_SUMMARY_SQL = f"""WITH {RAW_POSITIONS_CTE},
+t AS (
+    SELECT *, date_trunc('day', received_at) AS day,
+           lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+    FROM stg_positions
+    WINDOW w AS (PARTITION BY mmsi, date_trunc('day', received_at) ORDER BY received_at)
+)
+SELECT mmsi, day, count(*) AS positions, min(received_at) AS first_seen, max(received_at) AS last_seen,
+       min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude,
+       avg(CASE WHEN speed_knots <= 102 THEN speed_knots END) AS avg_speed_knots,
+       coalesce(sum(2 * 3440.065 * asin(sqrt(least(1.0,
+           pow(sin(radians(latitude - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2))))), 0)
+           AS distance_nm
+FROM t GROUP BY mmsi, day
+"""
+
+QUARANTINE_POSITION_MESSAGES_SQL = f"""WITH {RAW_POSITIONS_CTE},
+reasons AS (
+    SELECT p.seq, p.received_at, p.payload,
+        CASE WHEN NOT p._valid THEN 'malformed_json'
+             WHEN json_type(p._rep) IS DISTINCT FROM 'OBJECT' OR len(json_keys(p._rep)) = 0 THEN 'no_position_report'
+             WHEN NOT coalesce(a.latitude BETWEEN 58 AND 65 AND a.longitude BETWEEN 0 AND 10, false) THEN 'outside_area'
+        END AS reason,
+        a.mmsi, a.received_at AS second
+    FROM parsed p LEFT JOIN accepted a ON a.seq = p.seq
+),
+ranked AS (
+    SELECT *, max(CASE WHEN reason IS NULL THEN seq END) OVER (PARTITION BY mmsi, second) AS top
+    FROM reasons
+)
+SELECT seq, received_at, coalesce(reason, CASE WHEN seq < top THEN 'duplicate' END) AS reason, payload
+FROM ranked WHERE coalesce(reason, CASE WHEN seq < top THEN 'duplicate' END) IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "area_traffic_density": AREA_TRAFFIC_DENSITY_SQL,
+    "region_daily_traffic": REGION_DAILY_TRAFFIC_SQL,
+    "destination_traffic": DESTINATION_TRAFFIC_SQL,
+    "daily_track_summary": DAILY_TRACK_SUMMARY_SQL,
+    "quarantine_position_messages": QUARANTINE_POSITION_MESSAGES_SQL,
     "capture_positions_stream": CAPTURE_POSITIONS_SQL,
     "stage_positions": STAGE_POSITIONS_SQL,
     "vessel_voyages": VESSEL_VOYAGES_SQL,
