@@ -86,3 +86,24 @@ def test_registry_words(spark):
 def test_collapse_spaces(spark):
     got = _one(spark, collapse_spaces(F.col("t")), "t string", [("  bergen   havn ",), ("",), ("\t",)])
     assert got == ["BERGEN HAVN", "", ""]
+
+
+def test_report_files_with_mixed_layouts(spark, tmp_path):
+    from tidewater.sources.emission_reports import ingest_emission_reports, read_report_files
+
+    # Made-up report files for the test: two layouts, a repeated header and junk numbers.
+    (tmp_path / "eu_mrv_2023.csv").write_text(
+        "imo_number,vessel_name,reporting_period,total_co2_emissions_mt,monitoring_method_d,monitoring_method_d\n"
+        "1234567,Ship A,2023,200.5,Yes,No\n"
+        "7654321,Ship B,2023.0,n/a,x,\n"
+    )
+    (tmp_path / "mrv_export_2022.csv").write_text(
+        "vessel_name,imo_number,total_co2_emissions_mt,reporting_period\n"
+        "Ship C,1111111,\"1,234\",2022\n"
+    )
+    lines = read_report_files(spark, str(tmp_path))
+    rows = {r.imo_number: r for r in ingest_emission_reports(lines, [2022, 2023]).collect()}
+    assert rows["1234567"].total_co2_emissions_mt == 200.5 and rows["1234567"].monitoring_method_d is True
+    assert rows["7654321"].reporting_period == 2023 and rows["7654321"].total_co2_emissions_mt is None
+    assert rows["1111111"].vessel_name == "Ship C" and rows["1111111"].total_co2_emissions_mt is None
+    assert rows["1111111"].reporting_period == 2022

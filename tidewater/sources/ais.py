@@ -62,9 +62,12 @@ def _text_or_blank(value: Column, strip: bool) -> Column:
     return F.coalesce(strip_all(value) if strip else value, F.lit(""))
 
 
-def parse_messages(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
+def parse_messages(messages: DataFrame, box=WATCHED_BOX, mmsis: list[str] | None = None) -> DataFrame:
     """Every landed message with its parsed fields and a rejection ``reason``.
 
+    ``mmsis`` narrows the watched ships (an empty list or None watches all);
+    a ship outside the list counts as outside the watched area.
+
     ``reason`` is NULL for accepted positions; ``received_at`` is cut to the
     second and ``received_at_exact`` keeps the receiver's sub-second time.
     Per-second de-duplication is not applied here.
@@ -106,6 +109,8 @@ def parse_messages(messages: DataFrame, box=WATCHED_BOX) -> DataFrame:
         F.col("_j.MessageType").alias("message_type"),
     )
     inside = F.col("latitude").between(lat_lo, lat_hi) & F.col("longitude").between(lon_lo, lon_hi)
+    if mmsis:
+        inside = inside & F.col("mmsi").isin(list(mmsis))
     reason = (
         F.when(~F.col("_valid"), F.lit(MALFORMED))
         .when(~F.coalesce(F.col("_has_report"), F.lit(False)), F.lit(NO_REPORT))

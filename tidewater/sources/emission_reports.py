@@ -13,6 +13,7 @@ array filter and ``explode``, so no per-year loop or driver round trip is needed
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -89,3 +90,41 @@ def normalize_reports(lines: DataFrame, periods: Iterable[int] = DEFAULT_PERIODS
 def ingest_emission_reports(lines: DataFrame, periods: Iterable[int] = DEFAULT_PERIODS) -> DataFrame:
     """The raw emissions rows for the given report years (lines are kept, repeats too)."""
     return normalize_reports(lines, periods)
+
+
+def read_report_files(spark, folder: str, header_aliases: dict[str, str] | None = None):
+    """Report CSV files of a folder as report lines, one row per data line.
+
+    Every file is read with its own header (layouts differ between years, and
+    one read over mixed layouts would mix columns up); headers are matched to
+    report columns after trimming, by ``header_aliases`` or else by their lower
+    snake-case form, and the first of repeated headers wins. The lines of all
+    files are then combined by name, with ``source_file`` naming each line's
+    file, ready for :func:`ingest_emission_reports`.
+    """
+    aliases = header_aliases or {}
+    files = sorted(set(spark.read.option("pathGlobFilter", "*.csv").text(folder).inputFiles()))
+    frames = []
+    for path in files:
+        raw = (
+            spark.read.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .csv(path)
+        )
+        header = spark.read.option("header", "false").csv(path).first()
+        seen, cols = set(), []
+        for position, name in enumerate(header or []):
+            key = (name or "").strip()
+            target = aliases.get(key) or "_".join(key.lower().replace("-", " ").split())
+            if not target or target in seen:
+                continue
+            seen.add(target)
+            cols.append(F.col(f"`{raw.columns[position]}`").cast("string").alias(target))
+        frames.append(raw.select(*cols, F.lit(posixpath.basename(path)).alias("source_file")))
+    if not frames:
+        raise FileNotFoundError(f"no report files under {folder}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
