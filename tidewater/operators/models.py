@@ -42,7 +42,8 @@ def co2_intensity_model(efficiency: DataFrame, model_path: str | None = None, re
     rows = usable_ship_years(efficiency).select(
         "imo_number",
         "reporting_period",
-        F.coalesce(F.col("ship_type"), F.lit("")).alias("_type"),
+        # Labels become feature names, which may not be empty.
+        F.concat(F.lit("type:"), F.coalesce(F.col("ship_type"), F.lit("<none>"))).alias("_type"),
         "ship_type",
         F.log("deadweight_tonnes").alias("_ldwt"),
         F.log("gross_tonnage").alias("_lgt"),

@@ -182,7 +182,7 @@ FROM stg_positions GROUP BY ALL
 """
 
 DESTINATION_TRAFFIC_SQL = f"""WITH {RAW_POSITIONS_CTE},
-d AS (SELECT trim(regexp_replace(upper(destination), '\s+', ' ', 'g')) AS dest,
+d AS (SELECT trim(regexp_replace(upper(destination), '[[:space:]]+', ' ', 'g')) AS dest,
              date_trunc('day', received_at) AS day, mmsi FROM stg_positions)
 SELECT dest, day, count(DISTINCT mmsi) AS ships, count(*) AS positions
 FROM d WHERE dest IS NOT NULL AND dest <> '' GROUP BY ALL
