@@ -131,8 +131,10 @@ def vessel_recent_positions(voyages: DataFrame, imo: str | None = None, limit: i
     if imo is not None:
         rows = voyages.where(F.col("imo_number") == F.lit(imo))
         return rows.orderBy(F.col("received_at").desc(), F.col("mmsi").asc()).limit(limit).select(*cols)
+    # Positions whose messages lacked the IMO carry '' and cannot be looked up.
     w = Window.partitionBy("imo_number").orderBy(F.col("received_at").desc(), F.col("mmsi").asc())
-    return voyages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).select(*cols)
+    found = voyages.where(F.col("imo_number") != "")
+    return found.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).select(*cols)
 
 
 FLEET_COLUMNS = [
