@@ -88,3 +88,22 @@ def test_sessions_stream_equals_batch(spark, sf001):
     cols = ["mmsi", "first_seen", "last_seen", "positions"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_region_entries_stream_equals_brute_force(spark, sf001):
+    from tidewater.functions.labels import COASTAL_BOXES
+
+    _, paths, msgs = _land(spark, sf001, 2)
+    landing = _landing_dir(paths, 2)
+    out = tempfile.mkdtemp(prefix="entries-")
+    got = jobs.region_entries(spark, landing, f"{out}/t", f"{out}/c", lateness="1 day", max_files=1)
+    got = sorted((r.mmsi, r.region, r.entered_at) for r in got.collect())
+    rows = ais.capture_rows(msgs).select("mmsi", "received_at", "latitude", "longitude").toPandas()
+    want = []
+    for mmsi, grp in rows.sort_values(["mmsi", "received_at"]).groupby("mmsi"):
+        prev = [False] * len(COASTAL_BOXES)
+        for r in grp.itertuples():
+            now = [b[1] <= r.latitude <= b[2] and b[3] <= r.longitude <= b[4] for b in COASTAL_BOXES]
+            want += [(mmsi, b[0], r.received_at.to_pydatetime()) for b, n, p in zip(COASTAL_BOXES, now, prev) if n and not p]
+            prev = now
+    assert got == sorted(want) and len(want) > 0

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -258,15 +259,15 @@ def _entries_for_ship(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         prev = [ch == "1" for ch in inside]
     else:
         last_us, prev = None, [False] * len(COASTAL_BOXES)
-    flags = [m.to_numpy() for m in _inside_mask(pdf["latitude"], pdf["longitude"])]
-    out = []
-    for i in range(len(pdf)):
-        now = [bool(f[i]) for f in flags]
-        for b, box in enumerate(COASTAL_BOXES):
-            if now[b] and not prev[b]:
-                row = pdf.iloc[i]
-                out.append((mmsi, box[0], row["received_at"], row["latitude"], row["longitude"]))
-        prev = now
+    # Membership matrix (rows x boxes); an entry is inside now and not before.
+    now = np.column_stack([m.to_numpy(dtype=bool) for m in _inside_mask(pdf["latitude"], pdf["longitude"])])
+    before = np.vstack([np.array(prev, dtype=bool)[None, :], now[:-1]])
+    hits = np.argwhere(now & ~before)
+    out = [
+        (mmsi, COASTAL_BOXES[b][0], pdf["received_at"].iloc[i], pdf["latitude"].iloc[i], pdf["longitude"].iloc[i])
+        for i, b in hits
+    ]
+    prev = list(now[-1])
     last = pdf.iloc[-1]
     newest_us = int(pd.Timestamp(last["received_at"]).value // 1000)
     if last_us is None or newest_us >= last_us:
