@@ -1,12 +1,7 @@
 """Ship identities: connected components of radio identifier <-> IMO links.
 
-Nodes are MMSI values and IMO values (kept apart by kind); each link is an
-edge. A component's label is its smallest MMSI text. Labels spread by
-iterated min-propagation over the edge list: IMO nodes take the smallest label
-of their MMSIs, MMSIs the smallest label of their IMOs, until no label changes.
-Every round is a join and a map-side combining ``min`` aggregate; the label
-table is checkpointed each round (in the shared checkpoint folder) so lineage
-stays short however many rounds a long chain needs.
+MMSI and IMO values are nodes of their own kind; each link is an edge. A component's
+label is its smallest MMSI text.
 """
 
 from __future__ import annotations
@@ -14,35 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.operators.components import connected_components
 
-MAX_ROUNDS = 100
 
-
-def identity_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_components(links: DataFrame) -> DataFrame:
     """One row per node: kind, value, component label, nodes and mmsis in the component."""
-    checkpoint_root(links.sparkSession)
-    edges = links.select("mmsi", F.col("imo_number").alias("imo")).distinct().checkpoint(eager=True)
-    labels = edges.select("mmsi").distinct().withColumn("label", F.col("mmsi"))
-    for _ in range(max_rounds):
-        imo_labels = edges.join(labels, "mmsi").groupBy("imo").agg(F.min("label").alias("imo_label"))
-        proposed = edges.join(imo_labels, "imo").groupBy("mmsi").agg(F.min("imo_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "mmsi", "left")
-            .select("mmsi", "label", F.least("label", F.coalesce("proposed", "label")).alias("new_label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("mmsi", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-
-    imo_labels = edges.join(labels, "mmsi").groupBy("imo").agg(F.min("label").alias("component"))
-    nodes = labels.select(
-        F.lit("mmsi").alias("kind"), F.col("mmsi").alias("value"), F.col("label").alias("component")
-    ).unionByName(imo_labels.select(F.lit("imo").alias("kind"), F.col("imo").alias("value"), "component"))
+    # An MMSI sorts before every IMO, so the smallest node of a component is an MMSI.
+    edges = links.select(F.concat(F.lit("0"), "mmsi").alias("a"), F.concat(F.lit("1"), "imo_number").alias("b"))
+    nodes = connected_components(edges).select(
+        F.when(F.col("node").startswith("0"), "mmsi").otherwise("imo").alias("kind"),
+        F.expr("substring(node, 2)").alias("value"),
+        F.expr("substring(component, 2)").alias("component"),
+    )
     sizes = nodes.groupBy("component").agg(
         F.count(F.lit(1)).alias("nodes"), F.count_if(F.col("kind") == "mmsi").alias("mmsis")
     )

@@ -8,10 +8,9 @@ session; nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,27 +23,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared folder for intermediate data of this session.
 
-    Looks at the SparkContext first, then at ``spark.checkpoint.dir``. Raises when
-    neither is set: callers must name a shared folder rather than fall back to a
-    local one.
+    This is the SparkContext's checkpoint folder, else ``spark.checkpoint.dir``. Where
+    neither is set, a folder of its own in the session's warehouse is used, which all
+    executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-            )
-        # A single-machine session (tests, local runs) has no shared folder to
-        # name, so it gets a fresh one of its own.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(
+            spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints"
+        )
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
@@ -54,6 +44,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    This cuts lineage so that it survives lost executors. Unlike ``checkpoint()`` the
+    result has no partitioning that a later join would reuse, so adaptive execution can
+    still split that join's hot keys.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of one landed input table (``<root>/<name>.parquet``)."""
     return f"{root.rstrip('/')}/{name}.parquet"
