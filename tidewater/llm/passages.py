@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.repeats import covered, repeated_windows, split_runs, text_key, with_runs
-from tidewater.llm.text import pieces, word_codes, words
+from tidewater.llm.text import join_words, pieces, word_codes, words
 
 
 def _word_symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,22 +63,3 @@ def remove_repeated_passages(
     return with_runs(keyed, spans, "left").mapInArrow(
         cut, f"`{id}` {kind}, kept_text string, n_words long, n_removed long"
     )
-
-
-def join_words(
-    data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray, keep: np.ndarray
-) -> pa.Array:
-    """The words marked in ``keep`` of each row, joined by a space."""
-    starts, ends = starts[keep], ends[keep]
-    at = np.concatenate([[0], np.cumsum(keep)])[at]
-    last = np.zeros(len(starts), bool)
-    last[at[1:][np.diff(at) > 0] - 1] = True
-    # A word that another one follows in its row has a blank right after it.
-    data = np.append(data, np.uint8(0))
-    data[ends[~last]] = 0x20
-    step = np.zeros(len(data) + 1, np.int8)
-    step[starts] += 1
-    step[ends + ~last] -= 1
-    inside = np.cumsum(step[:-1], dtype=np.int8) > 0
-    offsets = np.concatenate([[0], np.cumsum(inside)])[bounds].astype(np.int32)
-    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(data[inside]))

@@ -5,10 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import passages, suffixes
+from tidewater.llm import language, passages, simhash, suffixes
 from tidewater.session import prepare, read_table
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from training."""
+    prepare(spark)
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies it belongs to."""
+    prepare(spark)
+    groups = simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, bits=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document after repeated 35-word passages are cut, as counts and a digest."""
     prepare(spark)
