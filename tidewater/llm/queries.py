@@ -2,12 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, passages, simhash, suffixes
+from tidewater.llm import benchmarks, language, mixing, passages, personal_data, quality, sharding, simhash, suffixes, urls
 from tidewater.session import prepare, read_table
 
+#: Verdict, host and path; a rule holds for subdomains too, and the longest that fits wins.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+#: URLs labelled by hand: 1 for gambling, advertising, pill, adult and link-farm sites.
+LABELLED_URLS = [
+    ("https://www.casino-royal.net/slots", 1),
+    ("http://online-casino-bonus.com/win/big", 1),
+    ("https://free-spins-casino.net/bonus", 1),
+    ("http://win-money-now.com/jackpot", 1),
+    ("https://sports-bets-today.net/odds", 1),
+    ("http://free-bets-online.org/tips", 1),
+    ("https://ads-server.net/click/123", 1),
+    ("http://track-ads.com/banner/7", 1),
+    ("https://ad-track-pixel.net/t.gif", 1),
+    ("http://cheap-meds-pills.com/order", 1),
+    ("https://buy-pills-online.net/cheap", 1),
+    ("http://cheap-viagra-pills.org/shop", 1),
+    ("https://adult-videos-x.com/watch", 1),
+    ("http://xxx-adult-chat.net/live", 1),
+    ("https://hot-adult-cams.org/1", 1),
+    ("http://spam-links-farm.com/page/99", 1),
+    ("https://link-farm-seo.net/backlinks", 1),
+    ("http://seo-spam-pages.org/keywords", 1),
+    ("https://www.city-library.org/opening-hours", 0),
+    ("http://museum-of-ships.com/en/exhibits", 0),
+    ("https://blog.gardening-notes.net/fr/tomates", 0),
+    ("http://www.river-university.org/courses/12", 0),
+    ("https://news.daily-harbour.com/de/2021/05", 0),
+    ("http://m.weather-report.net/es/245", 0),
+    ("https://forum.cycling-club.org/thread/834", 0),
+    ("http://recipes.home-kitchen.com/en/123.html", 0),
+    ("https://docs.open-tools.net/guide/install", 0),
+    ("http://www.mountain-hut.org/en/474", 0),
+    ("https://history.old-town.net/archive?page=2", 0),
+    ("http://science-weekly.com/articles/960", 0),
+    ("https://blog.language-school.net/fr/88/", 0),
+    ("http://m.train-times.com/en/25", 0),
+    ("https://www.public-health.org/advice/685", 0),
+    ("http://photos.northern-lights.net/es/770", 0),
+    ("https://theatre-tickets.com/en/853/", 0),
+    ("http://www.music-lessons.org/piano/676", 0),
+]
+
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; a quarter of them is held out from training."""
@@ -39,3 +88,60 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
     prepare(spark)
     kept = suffixes.remove_repeated_strings(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, also one with other numbers or names."""
+    prepare(spark)
+    return benchmarks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    prepare(spark)
+    mixed = mixing.mix_sources(read_table(spark, root, "documents"), weights=(1, 2, 3), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in 24 shards of near equal bytes."""
+    prepare(spark)
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", crc.alias("text_crc32"))
+    return sharding.shard_documents(docs, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def _span_text(spans: str) -> Column:
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["stop"])), ",")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document: counts and places of strict formats, and all spans."""
+    prepare(spark)
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    counts = [
+        F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(personal_data.KINDS)
+    ]
+    every = found.withColumn("every", F.array_sort(F.concat("strict", "added")))
+    return every.select(
+        "doc_id", *counts, F.sha2(_span_text("strict"), 256).alias("base_sha256"), _span_text("every").alias("spans")
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rule statistics of every document, and whether it is kept."""
+    prepare(spark)
+    judged = quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return judged.select("doc_id", *quality.STATISTICS, "base_failed", "kept")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by a model fitted to the labelled URLs."""
+    prepare(spark)
+    labelled = spark.createDataFrame(LABELLED_URLS, "url string, block int")
+    judged = urls.judge_urls(read_table(spark, root, "pages"), labelled, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
