@@ -30,6 +30,11 @@ def test_copies_and_new_values_are_found_and_clean_texts_are_not(spark):
     assert {item for doc, item in found} == {0}
 
 
+def test_capitals_with_accents(spark):
+    item = "À l'été, où étaient les élèves de l'école près du café?"
+    assert leaks(spark, ["OUI! " + item.upper()], [item])
+
+
 def test_slots_must_be_consistent(spark):
     item = "put 7 here and then 7 there"
     assert leaks(spark, ["so put 9 here and then 9 there"], [item])

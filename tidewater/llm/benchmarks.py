@@ -46,13 +46,13 @@ FILTER_WORDS = 1 << 18
 def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template code, own code and placeholder mark of each word, and each row's first word.
 
-    Words are letters and digits, case folded; punctuation only counts inside a number. A
+    Words are letters and digits, Latin letters case folded; punctuation only counts inside a number. A
     capitalised word after a small letter or comma and a blank is a name.
     """
     padded = np.concatenate([[0, 0], data, [0]]).astype(np.uint8)
     inside = WORD[data] | (JOINS_DIGITS[data] & DIGIT[padded[1:-2]] & DIGIT[padded[3:]])
     starts, ends, at = token_spans(inside, bounds)
-    own = word_codes(data, starts, ends, FOLDED)
+    own = word_codes(fold_latin(data), starts, ends, FOLDED)
     digits = np.insert(np.cumsum(DIGIT[data]), 0, 0)
     number = digits[ends] > digits[starts]
     after_number = np.insert(number[:-1], 0, False) if len(number) else number
@@ -65,6 +65,15 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes, own, number | unit | name, at
 
 
+def fold_latin(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with accented capitals (two bytes, U+00C0 to U+00DE) made small."""
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = second[(data[second] <= 0x9E) & (data[second] != 0x97)]
+    data = data.copy()
+    data[capital] += 0x20
+    return data
+
+
 def _unit_codes() -> np.ndarray:
     data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
     starts, ends, _ = token_spans(WORD[data], np.array([0, len(data)]))

@@ -54,6 +54,24 @@ LABELLED_URLS = [
     ("https://www.public-health.org/advice/685", 0),
     ("http://photos.northern-lights.net/es/770", 0),
     ("https://theatre-tickets.com/en/853/", 0),
+    ("https://www.national-station.net/en/148.html", 0),
+    ("http://the-other-weather.com/fr/825?page=2", 0),
+    ("https://m.nutrition-notes.net/en/728", 0),
+    ("http://that-thing-there.org/de/453#top", 0),
+    ("https://blog.with-the-children.com/en/671", 0),
+    ("http://education-and-nation.net/es/797", 0),
+    ("https://hat-and-thread.com/shop/hats/12", 0),
+    ("http://www.earth-and-death.org/essays/369", 0),
+    ("https://north-south-path.net/fr/414", 0),
+    ("http://chat-about-trains.com/en/978", 0),
+    ("https://www.station-clock.org/en/471", 0),
+    ("http://further-reading.net/en/533/", 0),
+    ("https://thirteen-threads.com/de/46", 0),
+    ("http://blog.action-and-motion.net/en/960", 0),
+    ("https://data-tables.org/track-records/2020", 0),
+    ("http://farm-and-field.net/cheap-seeds", 0),
+    ("https://free-maps.org/download/777", 0),
+    ("http://betty-writes.com/online/stories", 0),
     ("http://www.music-lessons.org/piano/676", 0),
 ]
 
@@ -122,9 +140,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data in every document: counts and places of strict formats, and all spans."""
     prepare(spark)
     found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    kinds = F.transform("strict", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS)
+        F.size(F.filter(kinds, F.lit(k).__eq__)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)
     ]
     every = found.withColumn("every", F.array_sort(F.concat("strict", "added")))
     return every.select(

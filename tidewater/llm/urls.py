@@ -50,12 +50,19 @@ def character_grams(text: Column, mark: str, sizes: tuple[int, ...] = (3, 4, 5))
 
 
 def judge_urls(
-    pages: DataFrame, labelled: DataFrame, rules: list[Rule], id: str = "page_id", url: str = "url", features: int = 1 << 15
+    pages: DataFrame,
+    labelled: DataFrame,
+    rules: list[Rule],
+    id: str = "page_id",
+    url: str = "url",
+    features: int = 1 << 15,
+    block_from: float = 0.2,
 ) -> DataFrame:
     """``id``, host, path, rule, block_score and verdict (allow or block) of every row.
 
     A fitting rule decides; else the score, from a model fitted to the small table ``labelled``
-    (url, block 0 or 1), does: from 0.5 on it blocks. A null url or one without ``://`` has an
+    (url, block 0 or 1), does: it blocks from ``block_from`` on. That is below one half, as a URL
+    shares few n-grams with a small table, and one that shares none scores far lower. A null url or one without ``://`` has an
     empty host and path and is judged like any other.
     """
 
@@ -72,7 +79,7 @@ def judge_urls(
     model = Pipeline(stages=steps).fit(known)
     scored = model.transform(split(pages.select(F.col(id).alias("id"), F.col(url).alias("url"))))
     found = scored.withColumn("block_score", vector_to_array("probability")[1]).withColumn("match", matching_rule(rules))
-    by_model = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
+    by_model = F.when(F.col("block_score") >= block_from, "block").otherwise("allow")
     return found.select(
         F.col("id").alias(id), "host", "path", F.col("match.rule").alias("rule"), "block_score",
         F.coalesce("match.verdict", by_model).alias("verdict"),
