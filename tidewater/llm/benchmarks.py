@@ -52,7 +52,9 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     padded = np.concatenate([[0, 0], data, [0]]).astype(np.uint8)
     inside = WORD[data] | (JOINS_DIGITS[data] & DIGIT[padded[1:-2]] & DIGIT[padded[3:]])
     starts, ends, at = token_spans(inside, bounds)
-    own = word_codes(fold_latin(data), starts, ends, FOLDED)
+    folded = fold_latin(data)
+    accented_capital = np.pad(folded != data, (2, 3))
+    own = word_codes(folded, starts, ends, FOLDED)
     digits = np.insert(np.cumsum(DIGIT[data]), 0, 0)
     number = digits[ends] > digits[starts]
     after_number = np.insert(number[:-1], 0, False) if len(number) else number
@@ -61,6 +63,7 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     within = starts - bounds[row_of(starts, bounds)] >= 2
     name = within & ~number & ~unit & CAPITAL[data[starts]] & SMALL[padded[starts + 3]]
     name &= BLANK[padded[starts + 1]] & CARRIES_ON[padded[starts]]
+    name &= ~accented_capital[starts + 4] & ~accented_capital[starts]
     codes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, own)))
     return codes, own, number | unit | name, at
 
