@@ -6,7 +6,6 @@ k centroids) ever reach the driver.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -95,7 +94,7 @@ def _nearest(centers: list[tuple[float, float, float]]):
     return (F.least(*cands) if len(cands) > 1 else cands[0])["i"]
 
 
-def efficiency_clusters(efficiency: DataFrame, k: int = 6, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def efficiency_clusters(efficiency: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster ship-years into at most ``k`` peer groups and converge exactly.
 
     Spark ML's k-means gives the start; Lloyd rounds then continue until no
@@ -113,15 +112,13 @@ def efficiency_clusters(efficiency: DataFrame, k: int = 6, seed: int = 7, max_ro
     vec = VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="_v").transform(points)
     km = KMeans(k=min(k, n), seed=seed, featuresCol="_v", maxIter=100, tol=1e-12).fit(vec)
     centers = [tuple(float(x) for x in c) for c in km.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("cluster", _nearest(centers))
         means = assigned.groupBy("cluster").agg(F.avg("x0"), F.avg("x1"), F.avg("x2")).collect()
         new = {int(r[0]): (float(r[1]), float(r[2]), float(r[3])) for r in means}
-        moved = len(new) != len(centers) or any(
-            math.dist(new[i], centers[i]) > 1e-12 for i in new
-        )
-        centers = [new[i] for i in sorted(new)]
-        if not moved:
+        before, centers = centers, [new[i] for i in sorted(new)]
+        # An emptied cluster shifts the numbers of those after it, so go on then.
+        if len(before) == len(centers) and points.where(_nearest(before) != _nearest(centers)).isEmpty():
             break
     assigned = points.withColumn("cluster", _nearest(centers))
     lookup = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])

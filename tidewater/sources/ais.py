@@ -22,7 +22,7 @@ from tidewater.functions.timefn import truncate
 WATCHED_BOX = (58.0, 65.0, 0.0, 10.0)
 
 MESSAGE_SCHEMA = (
-    "MessageType string, "
+    "MessageType variant, "
     "MetaData struct<MMSI string, IMO string, ShipName string, ShipType int, Destination string>, "
     "Message struct<PositionReport string>"
 )
@@ -54,8 +54,14 @@ DUPLICATE = "duplicate"
 
 
 def is_json(payload: Column) -> Column:
-    """True when the text is a JSON object or array."""
-    return F.json_object_keys(payload).isNotNull() | F.json_array_length(payload).isNotNull()
+    """True when the whole text is one JSON value, scalars included.
+
+    JSON functions stop after the first value. Text after it breaks the list or the object
+    that the payload is put into here; no text can close both.
+    """
+    only_item = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    is_member = F.json_object_keys(F.concat(F.lit('{"value":'), payload, F.lit("}"))).isNotNull()
+    return F.coalesce(only_item & is_member, F.lit(False))
 
 
 def _text_or_blank(value: Column, strip: bool) -> Column:
@@ -106,7 +112,9 @@ def parse_messages(messages: DataFrame, box=WATCHED_BOX, mmsis: list[str] | None
         report["TrueHeading"].alias("heading"),
         _text_or_blank(meta["Destination"], True).alias("destination"),
         report["NavigationalStatus"].alias("navigation_status"),
-        F.col("_j.MessageType").alias("message_type"),
+        F.when(
+            F.schema_of_variant("_j.MessageType") == "STRING", F.try_variant_get(F.col("_j.MessageType"), "$", "string")
+        ).alias("message_type"),
     )
     inside = F.col("latitude").between(lat_lo, lat_hi) & F.col("longitude").between(lon_lo, lon_hi)
     if mmsis:

@@ -5,8 +5,8 @@ readers see:
 
 - ``VersionedTable`` writes every replacement into a new ``version=<n>``
   folder. Spark's commit protocol only publishes a folder's files when the job
-  commits, and readers pick the highest committed version, so a failed write
-  leaves the previous version readable. An empty input writes nothing.
+  commits, and readers pick the highest version that has rows, so a failed write
+  or an empty input leaves the previous version readable.
 - ``BatchLog`` is the sink of streaming jobs: each micro-batch is written to
   ``batch=<id>``, overwriting that folder, so a batch replayed after a restart
   replaces its own output instead of adding to it. Readers resolve the rows
@@ -16,15 +16,27 @@ readers see:
 
 from __future__ import annotations
 
-import re
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.session import checkpoint_root
 
-_VERSION = re.compile(r"/version=(\d+)/")
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there.
+
+    Any other failure is raised: a table that can't be listed is not a missing one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class VersionedTable:
@@ -34,16 +46,10 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except Exception:
-            return []
-        return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
-
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        """The highest version that has rows."""
+        rows = read_if_written(self.spark, self.path)
+        return None if rows is None else rows.agg(F.max("version")).first()[0]
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -67,8 +73,6 @@ class VersionedTable:
         Writes a new version holding the merged rows; returns rows in the table
         after the merge. An empty input leaves the table unchanged.
         """
-        if df.isEmpty():
-            return self.read().count() if self.exists() else 0
         merged = df if not self.exists() else self.read().unionByName(df)
         winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in df.columns if c not in key + order]))
         resolved = merged.groupBy(*key).agg(winner.alias("_w")).select(*key, "_w.*").select(*df.columns)
@@ -81,12 +85,8 @@ class VersionedTable:
 
 def _write_counted(df: DataFrame, target: str, mode: str, partition_by: list[str] | None) -> int:
     """Write ``df`` and return the rows written, counted during the write itself."""
-    from pyspark.sql import Observation
-
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    if df.isEmpty():
-        return 0
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,21 +105,18 @@ class BatchLog:
         """Write one micro-batch, replacing any earlier attempt of the same batch."""
         return _write_counted(df, f"{self.path}/batch={batch_id}", "overwrite", None)
 
-    def read_all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+    def read_all(self, schema: StructType) -> DataFrame:
+        """All rows with their ``batch``; none, of the given schema, before the first batch."""
+        rows = read_if_written(self.spark, self.path)
+        return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0)) if rows is None else rows
 
-    def read_latest(self, key: list[str], order: list[str] | None = None) -> DataFrame | None:
+    def read_latest(self, schema: StructType, key: list[str], order: list[str] | None = None) -> DataFrame:
         """Per key, the row of the greatest ``order`` (default: the newest batch).
 
         An aggregate of ``max(struct(order, batch, ...))``, which combines
         map-side, so a key with many versions is reduced before the shuffle.
         """
-        rows = self.read_all()
-        if rows is None:
-            return None
+        rows = self.read_all(schema)
         order = list(order or [])
         rest = [c for c in rows.columns if c not in key and c not in order and c != "batch"]
         best = F.max(F.struct(*order, "batch", *rest)).alias("_w")
@@ -135,7 +132,7 @@ class AppendTable:
         self.path = path.rstrip("/")
 
     def append(self, df: DataFrame) -> int:
-        """Append ``df`` by column name; returns rows written (an empty input writes nothing)."""
+        """Append ``df`` by column name; returns rows written (an empty input adds none)."""
         return _write_counted(df, self.path, "append", None)
 
     def read(self) -> DataFrame:

@@ -75,9 +75,14 @@ def capture_positions(
     return counts
 
 
+def _captured(spark: SparkSession) -> DataFrame:
+    """What capture makes of a feed without messages."""
+    return ais.capture_rows(spark.createDataFrame([], "seq long, received_at timestamp, payload string"), keep_seq=True)
+
+
 def read_positions(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw positions table: per ship and second, the highest arrival number."""
-    rows = BatchLog(spark, table_path).read_latest(["mmsi", "received_at"], ["seq"])
+    rows = BatchLog(spark, table_path).read_latest(_captured(spark).schema, ["mmsi", "received_at"], ["seq"])
     return rows.select(*ais.RAW_POSITION_COLUMNS, "loaded_at")
 
 
@@ -92,7 +97,7 @@ def _accepted_stream(spark: SparkSession, messages_path: str, lateness: str, max
 def _run_keyed(spark, stream, out_path, checkpoint, key):
     _, write = _log_sink(spark, out_path)
     run_available(stream, checkpoint, write, "update")
-    return BatchLog(spark, out_path).read_latest(key)
+    return BatchLog(spark, out_path).read_latest(stream.schema, key)
 
 
 def latest_position(
@@ -215,7 +220,7 @@ def voyage_sessions(
     )
     _, write = _log_sink(spark, out_path)
     query = run_available(agg, checkpoint, write, "append")
-    closed = BatchLog(spark, out_path).read_all()
+    closed = BatchLog(spark, out_path).read_all(agg.schema)
     cols = ["mmsi", "first_seen", "last_seen", "positions", "min_latitude", "max_latitude", "min_longitude", "max_longitude"]
     watermark = final_watermark(query)
     # Sessions still open at the end of input: the same rule over the landed rows,
@@ -229,10 +234,9 @@ def voyage_sessions(
         open_sessions = open_sessions.where(
             F.col("last_seen") + F.make_dt_interval(secs=F.lit(gap_us / 1e6)) >= limit
         )
-        if closed is not None:
-            open_sessions = open_sessions.join(closed.select("mmsi", "first_seen"), ["mmsi", "first_seen"], "left_anti")
-    out = open_sessions.select(*cols)
-    return out if closed is None else closed.select(*cols).unionByName(out)
+    # A restart without new input reports no watermark, so closed ones always go.
+    open_sessions = open_sessions.join(closed.select("mmsi", "first_seen"), ["mmsi", "first_seen"], "left_anti")
+    return closed.select(*cols).unionByName(open_sessions.select(*cols))
 
 
 # --- region entries (per-ship state) ------------------------------------------------------
@@ -312,7 +316,8 @@ def nearest_weather(
         write(nearest_forecast(rows, static), batch_id)
 
     run_available(landed_stream(spark, messages_path, max_files), checkpoint, batch, "append")
-    out = BatchLog(spark, out_path).read_latest(["mmsi", "received_at"], ["seq"])
+    rows = _captured(spark).select("mmsi", "received_at", "seq", "latitude", "longitude")
+    out = BatchLog(spark, out_path).read_latest(nearest_forecast(rows, static).schema, ["mmsi", "received_at"], ["seq"])
     return out.select("mmsi", "received_at", "latitude", "longitude", *WEATHER_COLUMNS)
 
 
@@ -344,4 +349,4 @@ def current_positions(spark, messages_path, table_path, checkpoint, max_files=No
         table.upsert(rows, ["mmsi"], ["received_at", "seq"])
 
     run_available(landed_stream(spark, messages_path, max_files), checkpoint, batch, "append")
-    return table.read().select(*CURRENT_COLUMNS)
+    return (table.read() if table.exists() else _captured(spark)).select(*CURRENT_COLUMNS)
