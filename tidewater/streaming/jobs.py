@@ -13,14 +13,15 @@ and operator state under a checkpoint folder, and writes each micro-batch with
 - sessions need *append* mode (Spark closes a session once the watermark
   passes its end); sessions still open when the input ends are drained from
   the same rules in batch form;
-- region entries keep per-ship state (the last box membership) with
-  ``applyInPandasWithState``;
+- region entries keep per-ship state (the last box membership, and positions that
+  late ones may still precede) with ``applyInPandasWithState``;
 - enrichment and the current-position table are per-batch jobs inside
   ``foreachBatch``.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -242,52 +243,66 @@ def voyage_sessions(
 # --- region entries (per-ship state) ------------------------------------------------------
 
 _ENTRY_SCHEMA = "mmsi string, region string, entered_at timestamp_ntz, latitude double, longitude double"
-_STATE_SCHEMA = "last_us long, last_seq long, inside string"
-_DAY_MS = 24 * 3600 * 1000
+_ENTRY_COLUMNS = ["mmsi", "region", "entered_at", "latitude", "longitude"]
+_WAITING_COLUMNS = ["received_at", "seq", "latitude", "longitude"]
+# Last box membership, and the positions that earlier ones may still join, as JSON.
+_STATE_SCHEMA = "inside string, waiting string"
+_NOWHERE = "0" * len(COASTAL_BOXES)
 
 
-def _inside_mask(lat: pd.Series, lon: pd.Series) -> list[pd.Series]:
-    return [(lat >= b[1]) & (lat <= b[2]) & (lon >= b[3]) & (lon <= b[4]) for b in COASTAL_BOXES]
+def _entries(mmsi: str, rows: pd.DataFrame, inside: str) -> tuple[pd.DataFrame, str]:
+    """Box entries along ``rows``, a ship's positions after it was ``inside``; where it ends up."""
+    if rows.empty:
+        return pd.DataFrame([], columns=_ENTRY_COLUMNS), inside
+    rows = rows.sort_values(["received_at", "seq"]).drop_duplicates("received_at", keep="last")
+    lat, lon = rows["latitude"], rows["longitude"]
+    now = np.column_stack([(lat >= b[1]) & (lat <= b[2]) & (lon >= b[3]) & (lon <= b[4]) for b in COASTAL_BOXES])
+    before = np.vstack([np.array([ch == "1" for ch in inside]), now[:-1]])
+    found = [(mmsi, COASTAL_BOXES[b][0], *rows[["received_at", "latitude", "longitude"]].iloc[i]) for i, b in np.argwhere(now & ~before)]
+    return pd.DataFrame(found, columns=_ENTRY_COLUMNS), "".join("1" if x else "0" for x in now[-1])
+
+
+def _load_waiting(text: str) -> pd.DataFrame:
+    rows = pd.DataFrame(json.loads(text), columns=_WAITING_COLUMNS)
+    return rows.assign(received_at=pd.to_datetime(rows["received_at"], unit="us"))
 
 
 def _entries_for_ship(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit box entries of one ship; the state keeps its last box membership."""
-    (mmsi,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "seq"]).drop_duplicates("received_at", keep="last")
-    if state.exists:
-        last_us, _, inside = state.get
-        prev = [ch == "1" for ch in inside]
-    else:
-        last_us, prev = None, [False] * len(COASTAL_BOXES)
-    # Membership matrix (rows x boxes); an entry is inside now and not before.
-    now = np.column_stack([m.to_numpy(dtype=bool) for m in _inside_mask(pdf["latitude"], pdf["longitude"])])
-    before = np.vstack([np.array(prev, dtype=bool)[None, :], now[:-1]])
-    hits = np.argwhere(now & ~before)
-    out = [
-        (mmsi, COASTAL_BOXES[b][0], pdf["received_at"].iloc[i], pdf["latitude"].iloc[i], pdf["longitude"].iloc[i])
-        for i, b in hits
-    ]
-    prev = list(now[-1])
-    last = pdf.iloc[-1]
-    newest_us = int(pd.Timestamp(last["received_at"]).value // 1000)
-    if last_us is None or newest_us >= last_us:
-        state.update((newest_us, int(last["seq"]), "".join("1" if p else "0" for p in prev)))
-        last_us = newest_us
-    # Forget ships that stay silent for a day of event time.
-    state.setTimeoutTimestamp(max(last_us // 1000 + _DAY_MS, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["mmsi", "region", "entered_at", "latitude", "longitude"])
+    """Emit a ship's entries in time order, as far as the watermark has passed."""
+    inside, waiting = state.get if state.exists else (_NOWHERE, "[]")
+    new = [] if state.hasTimedOut else [b[_WAITING_COLUMNS] for b in batches]
+    rows = pd.concat([x for x in (_load_waiting(waiting), *new) if len(x)])
+    # A position stands for its whole second, so it is settled when that is over.
+    ends_ms = rows["received_at"].astype("datetime64[ms]").astype("int64") + 1000
+    watermark = state.getCurrentWatermarkMs()
+    settled = ends_ms <= watermark
+    found, inside = _entries(key[0], rows[settled], inside)
+    rest = rows[~settled]
+    micros = rest["received_at"].astype("datetime64[us]").astype("int64")
+    state.update((inside, json.dumps(rest.assign(received_at=micros).to_numpy(object).tolist())))
+    if len(rest):
+        state.setTimeoutTimestamp(max(int(ends_ms[~settled].min()), watermark + 1))
+    yield found
+
+
+def _waiting_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for ship in batch.itertuples():
+            yield _entries(ship.mmsi, _load_waiting(ship.waiting), ship.inside)[0]
 
 
 def region_entries(
     spark, messages_path, out_path, checkpoint, lateness=DEFAULT_LATENESS, max_files=None
 ) -> DataFrame:
-    """Each time a ship enters one of the named coastal boxes."""
+    """Each time a ship enters one of the named coastal boxes.
+
+    Positions up to ``lateness`` late take their place in the ship's track. Those that
+    still wait for such rows at the end of the input are judged from the saved state, which
+    stays as it is for the next run.
+    """
+    # The watermark also drops rows that are late by exactly its delay.
     rows = (
-        _accepted_stream(spark, messages_path, lateness, max_files)
+        _accepted_stream(spark, messages_path, f"{lateness} 1 second", max_files)
         .where(F.col("reason").isNull())
         .select("mmsi", "received_at", "seq", "latitude", "longitude", "_et")
     )
@@ -296,8 +311,9 @@ def region_entries(
     )
     _, write = _log_sink(spark, out_path)
     run_available(entries, checkpoint, write, "append")
-    out = BatchLog(spark, out_path).read_all()
-    return out.drop("batch") if out is not None else spark.createDataFrame([], _ENTRY_SCHEMA)
+    out = BatchLog(spark, out_path).read_all(entries.schema).select(*_ENTRY_COLUMNS)
+    ships = spark.read.format("statestore").load(checkpoint).select("key.*", "value.groupState.*")
+    return out.unionByName(ships.toDF("mmsi", "inside", "waiting").mapInPandas(_waiting_entries, _ENTRY_SCHEMA))
 
 
 # --- per-batch jobs ----------------------------------------------------------------------
