@@ -13,14 +13,18 @@ array filter and ``explode``, so no per-year loop or driver round trip is needed
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import lenient_number, lenient_year, truthy_flag
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PERIODS = tuple(range(2018, 2025))
 
 # Report column -> raw table column, for the text columns kept as they are.
@@ -36,6 +40,10 @@ TEXT_COLUMNS = [
     ("doc_expiry_date", "doc_expiry_date"),
     ("verifier_name", "verifier_name"),
     ("verifier_country", "verifier_country"),
+    ("verifier_nab", "verifier_nab"),
+    ("verifier_address", "verifier_address"),
+    ("verifier_city", "verifier_city"),
+    ("verifier_accreditation_number", "verifier_accreditation_number"),
 ]
 
 # Report column -> raw table column, for the measures parsed as numbers.
@@ -53,15 +61,59 @@ NUMBER_COLUMNS = [
     ("gross_tonnage", "gross_tonnage"),
     ("annual_average_eeoi", "annual_average_eeoi"),
     ("co2_per_distance_kg_per_nm", "annual_average_co2_emissions_per_distance_kg_per_nm"),
+    ("co2_from_ms_ports_mt", "co2_emissions_from_all_voyages_departed_from_ports_under_ms_jurisdiction_mt"),
+    ("co2_to_ms_ports_mt", "co2_emissions_from_all_voyages_to_ports_under_ms_jurisdiction_mt"),
+    ("co2_passenger_transport_mt", "co2_emissions_passenger_transport_mt"),
+    ("co2_freight_transport_mt", "co2_emissions_freight_transport_mt"),
 ]
 
 FLAG_COLUMNS = ["monitoring_method_a", "monitoring_method_b", "monitoring_method_c", "monitoring_method_d"]
 
 # Raw measures that no report layout fills; kept as typed, nullable columns.
 UNFILLED_NUMBER_COLUMNS = [
+    "fuel_consumptions_assigned_to_on_laden_voyages_mt",
+    "total_fuel_consumption_on_voyages_between_ports_mt",
+    "fuel_consumption_departed_from_ports_mt",
+    "fuel_consumption_to_ports_mt",
     "fuel_consumption_within_ports_at_berth_mt",
+    "fuel_consumption_passenger_transport_mt",
+    "fuel_consumption_freight_transport_mt",
 ]
 
+# Headers of the published report files -> report column, where the lower snake-case
+# form of the header isn't already the column's name.
+PUBLISHED_HEADERS = {
+    "Name": "vessel_name",
+    "Total fuel consumption [m tonnes]": "total_fuel_consumption_mt",
+    "A - Total fuel consumption [m tonnes]": "total_fuel_consumption_mt",
+    "Fuel consumptions assigned to On laden [m tonnes]": "fuel_on_laden_voyages_mt",
+    "A - Fuel consumptions assigned to On laden voyages [m tonnes]": "fuel_on_laden_voyages_mt",
+    "Total CO₂ emissions [m tonnes]": "total_co2_emissions_mt",
+    "CO₂ emissions from all voyages between ports under a MS jurisdiction [m tonnes]": "co2_between_ms_ports_mt",
+    "CO₂ emissions from all voyages which departed from ports under a MS jurisdiction [m tonnes]": "co2_from_ms_ports_mt",
+    "CO₂ emissions from all voyages to ports under a MS jurisdiction [m tonnes]": "co2_to_ms_ports_mt",
+    "CO₂ emissions which occurred within ports under a MS jurisdiction at berth [m tonnes]": "co2_at_berth_mt",
+    "CO₂ emissions assigned to Passenger transport [m tonnes]": "co2_passenger_transport_mt",
+    "CO₂ emissions assigned to Freight transport [m tonnes]": "co2_freight_transport_mt",
+    "CO₂ emissions assigned to On laden [m tonnes]": "co2_emissions_on_laden_voyages_mt",
+    "CO₂ emissions on laden voyages [m tonnes]": "co2_emissions_on_laden_voyages_mt",
+    "Annual Time spent at sea [hours]": "time_at_sea_hours",
+    "Annual Total time spent at sea [hours]": "time_at_sea_hours",
+    "Annual average CO₂ emissions per distance [kg CO₂ / n mile]": "co2_per_distance_kg_per_nm",
+    "Through water speed [knots]": "average_speed_knots",
+    "Deadweight [tonnes]": "deadweight_tonnes",
+    "EEOI (Annual average)": "annual_average_eeoi",
+    "Distance travelled [n miles]": "distance_travelled_nm",
+    "A": "monitoring_method_a",
+    "B": "monitoring_method_b",
+    "C": "monitoring_method_c",
+    "D": "monitoring_method_d",
+    "Monitoring Method(s) - A": "monitoring_method_a",
+    "Monitoring Method(s) - B": "monitoring_method_b",
+    "Monitoring Method(s) - C": "monitoring_method_c",
+    "Monitoring Method(s) - D": "monitoring_method_d",
+}
+
 
 def _text_or_null(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
@@ -92,39 +144,43 @@ def ingest_emission_reports(lines: DataFrame, periods: Iterable[int] = DEFAULT_P
     return normalize_reports(lines, periods)
 
 
-def read_report_files(spark, folder: str, header_aliases: dict[str, str] | None = None):
+def read_report_file(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+    """One report CSV file as report lines, all values as text."""
+    raw = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
+    header = spark.read.option("header", "false").csv(path).first()
+    seen, cols = set(), []
+    for position, name in enumerate(header or []):
+        key = (name or "").strip()
+        target = headers.get(key) or "_".join(key.lower().replace("-", " ").split())
+        if not target or target in seen:
+            continue
+        seen.add(target)
+        cols.append(F.col(f"`{raw.columns[position]}`").cast("string").alias(target))
+    if "imo_number" not in seen:
+        raise ValueError(f"no IMO number among the headers of {path}")
+    return raw.select(*cols, F.lit(posixpath.basename(path)).alias("source_file"))
+
+
+def read_report_files(spark: SparkSession, folder: str, header_aliases: dict[str, str] | None = None) -> DataFrame:
     """Report CSV files of a folder as report lines, one row per data line.
 
     Every file is read with its own header (layouts differ between years, and
     one read over mixed layouts would mix columns up); headers are matched to
-    report columns after trimming, by ``header_aliases`` or else by their lower
-    snake-case form, and the first of repeated headers wins. The lines of all
+    report columns after trimming, by ``header_aliases``, the published names or else
+    their lower snake-case form, and the first of repeated headers wins. The lines of all
     files are then combined by name, with ``source_file`` naming each line's
-    file, ready for :func:`ingest_emission_reports`.
+    file, ready for :func:`ingest_emission_reports`. A file that isn't a report is logged
+    and left out; if no file is left, that is an error.
     """
-    aliases = header_aliases or {}
-    files = sorted(set(spark.read.option("pathGlobFilter", "*.csv").text(folder).inputFiles()))
-    frames = []
-    for path in files:
-        raw = (
-            spark.read.option("header", "true")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .csv(path)
-        )
-        header = spark.read.option("header", "false").csv(path).first()
-        seen, cols = set(), []
-        for position, name in enumerate(header or []):
-            key = (name or "").strip()
-            target = aliases.get(key) or "_".join(key.lower().replace("-", " ").split())
-            if not target or target in seen:
-                continue
-            seen.add(target)
-            cols.append(F.col(f"`{raw.columns[position]}`").cast("string").alias(target))
-        frames.append(raw.select(*cols, F.lit(posixpath.basename(path)).alias("source_file")))
-    if not frames:
+    headers = PUBLISHED_HEADERS | (header_aliases or {})
+    out = None
+    for path in sorted(set(spark.read.option("pathGlobFilter", "*.csv").text(folder).inputFiles())):
+        try:
+            lines = read_report_file(spark, path, headers)
+        except (AnalysisException, ValueError):
+            log.exception("report file %s was not loaded", path)
+            continue
+        out = lines if out is None else out.unionByName(lines, allowMissingColumns=True)
+    if out is None:
         raise FileNotFoundError(f"no report files under {folder}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
     return out
