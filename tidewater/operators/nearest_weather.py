@@ -15,9 +15,9 @@ table, which would bring back a nested-loop join); positions stay in one cell,
 so no pair appears twice. A left equi-join on the cell, with the exact predicate
 inside the join condition (a later filter would drop unmatched positions), then
 a ``min`` over a struct of the ordering keys picks the winner. The ``min``
-combines map-side right after the join, and because its grouping keys include
-the cell, a shuffle join's partitioning is reused with no further exchange.
-Hot cells (a busy port) are split by adaptive execution's skew-join handling.
+combines map-side right after the join, so one row a position moves on. It groups
+by the position alone: grouping by the cell as well would reuse the join's partitions,
+and adaptive execution could then not split a hot cell (a busy port).
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def nearest_forecast(
             *[F.col(f"_w_{c}").alias(c) for c in weather_columns],
         )
     ).alias("_best")
-    best = joined.groupBy("_c_lat", "_c_lon", "_c_h", "_pos").agg(pick)
+    best = joined.groupBy("_pos").agg(pick)
     return best.select(
         *[F.col(f"_pos.{c}").alias(c) for c in pos_cols],
         *[F.col(f"_best.{c}").alias(c) for c in weather_columns],
