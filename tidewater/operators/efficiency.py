@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.measures import co2_per_dwt_nm, co2_per_nm, fuel_per_nm, raw_co2_per_nm
-from tidewater.operators.joins import bounded_broadcast
 
 EFFICIENCY_COLUMNS = [
     "imo_number",
@@ -48,7 +47,7 @@ def attach_registry(emissions: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("has_x_bow").alias("_r_has_x_bow"),
         F.col("ship_category").alias("_r_ship_category"),
     )
-    joined = emissions.join(bounded_broadcast(reg), emissions["imo_number"] == reg["_r_imo"], "left")
+    joined = emissions.join(reg, emissions["imo_number"] == reg["_r_imo"], "left")
     return joined.select(
         *emissions.columns,
         F.coalesce(F.col("_matched"), F.lit(False)).alias("is_registry_design"),
