@@ -41,6 +41,13 @@ def test_sources_meet_their_targets(spark, group_rows):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+def test_a_long_document_does_not_spoil_its_sources_target(spark):
+    rows = [(i, "w " * (1 + i % 50), "ab"[i % 2]) for i in range(3000)] + [(9000 + k, "w " * 9000, "a") for k in range(3)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), group_rows=500).collect()
+    for target in {r.target for r in got}:
+        assert abs(sum(r["size"] * r.copies for r in got if r.target == target) - target) < 60
+
+
 def test_copies_follow_the_fraction_on_average(spark):
     rows = [(i, "w " * (1 + i % 7), "a" if i % 2 else "b") for i in range(4000)]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -4,6 +4,10 @@ A source's target asks for a fractional number of copies of each of its document
 documents at a time, a random share of words moves from one's fraction to the other's
 until one of them is 0 or 1, so the source's expected words stay the same all along. Each
 group of documents ends with one fraction a source, and these meet in a tree of groups.
+
+Pairs would leave the longest document open to the end, and rounding it would miss the
+target by up to its length. So long documents are settled first, each against all shorter
+ones of its source, whose fractions then make up for it.
 """
 
 from __future__ import annotations
@@ -11,13 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
 GROUP_ROWS = 10_000
 FAN_IN = 64
+#: A document is long if it holds over one part in so many of its source's words.
+LONG_SHARE = 1000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -46,7 +52,7 @@ def settle(table: pa.Table, last: bool) -> pa.Table:
     part, extra = table["part"].to_pylist(), [0] * len(table)
     size, draw, source = (table[c].to_pylist() for c in ("size", "draw", "source"))
     held: dict = {}
-    for j in sorted(range(len(part)), key=lambda k: (-size[k], draw[k])):
+    for j in sorted((k for k in range(len(part)) if 0 < part[k] < 1), key=lambda k: (-size[k], draw[k])):
         i = held.get(source[j])
         if i is None:
             held[source[j]] = j
@@ -69,10 +75,27 @@ def settle(table: pa.Table, last: bool) -> pa.Table:
     return table
 
 
+def settle_long(table: pa.Table) -> pa.Table:
+    """Round the long documents of one source, longest first; the shorter ones take up the difference."""
+    part, size, draw = (table[c].to_pylist() for c in ("part", "size", "draw"))
+    extra, rest = [0] * len(table), sum(size)
+    wanted = sum(p * n for p, n in zip(part, size, strict=True))
+    for k in sorted(range(len(size)), key=lambda k: (-size[k], draw[k])):
+        extra[k] = int(draw[k] * rest < wanted)
+        rest -= size[k]
+        wanted = min(max(wanted - extra[k] * size[k], 0), rest)
+    return table.set_column(table.schema.get_field_index("extra"), "extra", pa.array(extra, pa.int64()))
+
+
 def _settling(last: bool) -> Callable[[pa.Table], pa.Table]:
     return lambda table: settle(table, last)
 
 
+def _draw(step: str) -> Column:
+    """A number from 0 to 1 that depends on the id and the step alone."""
+    return F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1 << 52)) / float(1 << 52)
+
+
 def mix_sources(
     docs: DataFrame,
     id: str = "doc_id",
@@ -85,7 +108,8 @@ def mix_sources(
     """``id``, size (words), source_size, target and copies of every row.
 
     copies is how often the mix takes the document whole, 0 to ``most``. The words taken of a
-    source differ from its target by less than its longest document. A null text has no words,
+    source differ from its target by about one short document, unless one document holds
+    most of them. A null text has no words,
     a null source is a source of its own, and equal rows agree from run to run as a group.
     """
     sized = docs.select(
@@ -99,10 +123,21 @@ def mix_sources(
     wanted = wanted.withColumn("part", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     wanted = wanted.withColumn("whole", F.floor("part")).withColumn("part", F.col("part") - F.col("whole"))
     wanted = wanted.withColumn("extra", F.lit(0).cast("long")).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    mixed, open_rows, level = wanted.where("part = 0").drop("group"), wanted.where("part > 0"), 0
+    long = F.col("size") * LONG_SHARE > F.col("source_size")
+    drawn = wanted.where((F.col("part") > 0) & long).withColumn("draw", _draw("long"))
+    settled = materialize(drawn.groupBy("source").applyInArrow(settle_long, drawn.schema), "long")
+    over = settled.groupBy("source").agg(F.sum(F.col("size") * (F.col("extra") - F.col("part"))).alias("over"))
+    short = wanted.where((F.col("part") > 0) & ~long)
+    words = short.groupBy("source").agg(F.sum("size").alias("words"))
+    shift = words.join(over, words.source.eqNullSafe(over.source)).select(words.source.alias("of"), (F.col("over") / F.col("words")).alias("shift"))
+    short = short.join(materialize(shift, "shifts"), F.col("source").eqNullSafe(F.col("of")), "left")
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") - F.coalesce("shift", F.lit(0.0))))
+    # nullif() keeps the column nullable: a settled document has no fraction any more.
+    short = short.withColumn("part", F.nullif(part, F.lit(-1.0))).select(*wanted.columns)
+    mixed = wanted.where("part = 0").drop("group").unionByName(settled.drop("draw", "group"))
+    open_rows, level = short, 0
     while True:
-        draw = F.pmod(F.xxhash64("id", F.lit(f"level {level}")), F.lit(1 << 52)) / float(1 << 52)
-        open_rows = open_rows.withColumn("draw", draw)
+        open_rows = open_rows.withColumn("draw", _draw(f"level {level}"))
         rounded = open_rows.groupBy("group").applyInArrow(_settling(groups == 1), open_rows.schema)
         rounded = materialize(rounded, "rounded").drop("draw")
         mixed = mixed.unionByName(rounded.where("part is null").drop("group"))
