@@ -107,3 +107,20 @@ def test_region_entries_stream_equals_brute_force(spark, sf001):
             want += [(mmsi, b[0], r.received_at.to_pydatetime()) for b, n, p in zip(COASTAL_BOXES, now, prev) if n and not p]
             prev = now
     assert got == sorted(want) and len(want) > 0
+
+
+def test_snapshot_takes_an_area_ships_and_a_time_span(spark, sf001):
+    _, paths, msgs = _land(spark, sf001, 2)
+    landing, out = _landing_dir(paths, 2), tempfile.mkdtemp(prefix="snapshot-")
+    start = msgs.agg(F.percentile_approx(F.col("received_at").cast("timestamp_ntz").cast("timestamp"), 0.5).cast("timestamp_ntz")).first()[0]
+    some = [r.mmsi for r in ais.capture_rows(msgs).groupBy("mmsi").count().orderBy(F.desc("count"), "mmsi").limit(3).collect()]
+    box = (59.0, 63.0, 1.0, 9.0)
+    chosen = {"box": box, "ships": some, "start": start, "seconds": 7200.5, "max_files_per_trigger": 1}
+    got = [jobs.capture_snapshot(spark, landing, f"{out}/t", f"{out}/c", **chosen).drop("loaded_at") for _ in range(2)]
+    time = F.col("received_at").cast("timestamp_ntz")
+    since = F.lit(start.isoformat()).cast("timestamp_ntz")
+    inside = msgs.where((time >= since) & (time < since + F.expr("interval 7200.5 seconds")))
+    want = ais.capture_rows(inside, box=box).where(F.col("mmsi").isin(some)).drop("loaded_at")
+    assert want.count() > 0
+    for rows in got:
+        assert rows.exceptAll(want).count() == 0 == want.exceptAll(rows).count()

@@ -59,7 +59,8 @@ CHECKS: list[tuple[str, list]] = [
 ]
 
 
-def _relation_report(spark: SparkSession, relation: str, df: DataFrame, checks: list) -> DataFrame:
+def relation_report(spark: SparkSession, relation: str, df: DataFrame, checks: list) -> DataFrame:
+    """One row per check of one relation, with its violations."""
     parts = []
     built = [(n, c, _condition(n, c, a)) for n, c, a in checks]
     row_checks = [(n, c, cond) for n, c, cond in built if cond is not None]
@@ -99,7 +100,7 @@ def quality_report(spark: SparkSession, relations: Mapping[str, Callable[[], Dat
     for relation, checks in CHECKS:
         df = relations[relation]
         df = df() if callable(df) else df
-        reports.append(_relation_report(spark, relation, df, checks))
+        reports.append(relation_report(spark, relation, df, checks))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import haversine_nm, lat_span_deg, lon_span_deg
@@ -20,15 +20,19 @@ DENSITY_CELL_DEG = 0.1
 SKETCH_RSD = 0.01
 
 
-def _density_rows(stg_positions: DataFrame) -> DataFrame:
+def density_cell() -> list[Column]:
+    """The day, lat_cell and lon_cell of a position."""
     # Scaling by 10 instead of dividing by 0.1 keeps cells exact for values such as 0.3.
     scale = round(1 / DENSITY_CELL_DEG)
-    return stg_positions.select(
-        "mmsi",
+    return [
         truncate(F.col("received_at"), "day").alias("day"),
         F.floor(F.col("latitude") * scale).cast("int").alias("lat_cell"),
         F.floor(F.col("longitude") * scale).cast("int").alias("lon_cell"),
-    )
+    ]
+
+
+def _density_rows(stg_positions: DataFrame) -> DataFrame:
+    return stg_positions.select("mmsi", *density_cell())
 
 
 def area_traffic_density(stg_positions: DataFrame) -> DataFrame:

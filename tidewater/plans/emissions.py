@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import efficiency as eff
 from tidewater.operators import emission_analytics as ea
-from tidewater.operators import models, serving, traffic
+from tidewater.operators import models, peers, serving, traffic
 from tidewater.operators.identity import identity_components
 from tidewater.plans import catalog as C
 from tidewater.session import scratch_path
@@ -37,6 +37,10 @@ def hull_type_comparison(spark: SparkSession, root: str, reporting_period=None,
     return eff.hull_type_comparison(C.vessel_efficiency(spark, root), reporting_period, ship_type)
 
 
+def matched_hull_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return peers.matched_hull_comparison(C.vessel_efficiency(spark, root))
+
+
 def list_vessels(spark: SparkSession, root: str, **params) -> DataFrame:
     return serving.list_vessels(C.vessel_efficiency(spark, root), **params)
 

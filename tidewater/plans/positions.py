@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import serving, tracks, traffic
+from tidewater.operators import berths, inventory, serving, tracks, traffic
 from tidewater.plans import catalog as C
+from tidewater.session import materialize
 from tidewater.sources import ais
 
 
@@ -37,6 +38,27 @@ def stationary_periods(spark: SparkSession, root: str, min_minutes: float = 30.0
     return tracks.stationary_periods(C.stg_positions(spark, root), min_minutes=min_minutes)
 
 
+def berth_areas(spark: SparkSession, root: str, max_nm: float = 0.5) -> DataFrame:
+    return berths.berth_areas(stationary_periods(spark, root), max_nm)
+
+
+def _track(spark: SparkSession, root: str) -> DataFrame:
+    """Staged positions, written once for jobs that go over them several times."""
+    columns = ["mmsi", "received_at", "latitude", "longitude", "speed_knots"]
+    return materialize(C.stg_positions(spark, root).select(*columns), "track")
+
+
+def berth_to_berth_voyages(spark: SparkSession, root: str) -> DataFrame:
+    track = _track(spark, root)
+    stays = materialize(tracks.stationary_periods(track), "stays")
+    return berths.berth_to_berth_voyages(track, stays, berths.berth_areas(stays))
+
+
+def emission_inventory(spark: SparkSession, root: str) -> DataFrame:
+    rates = inventory.ship_rates(vessel_identity_links(spark, root), C.vessel_efficiency(spark, root))
+    return inventory.emission_inventory(_track(spark, root), rates)
+
+
 def implausible_jumps(spark: SparkSession, root: str, max_knots: float = 60.0) -> DataFrame:
     return tracks.implausible_jumps(C.stg_positions(spark, root), max_knots)
 

@@ -26,6 +26,11 @@ def capture_positions_stream(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_positions(spark, table)
 
 
+def capture_snapshot(spark: SparkSession, root: str, **chosen) -> DataFrame:
+    messages, table, checkpoint = _paths(spark, root, "snapshot")
+    return jobs.capture_snapshot(spark, messages, table, checkpoint, **chosen)
+
+
 def stream_latest_position(spark: SparkSession, root: str, grain: str = "1 minute") -> DataFrame:
     messages, table, checkpoint = _paths(spark, root, "latest-position")
     return jobs.latest_position(spark, messages, table, checkpoint, grain=grain)

@@ -159,14 +159,15 @@ def latest_arrival_per_second(positions: DataFrame, keep: Column | None = None)
 
 
 def capture_rows(
-    messages: DataFrame, loaded_at: Column | None = None, box=WATCHED_BOX, keep_seq: bool = False
+    messages: DataFrame, loaded_at: Column | None = None, box=WATCHED_BOX, keep_seq: bool = False, mmsis=()
 ) -> DataFrame:
     """Raw position rows: parsed, inside the box, last arrival per ship and second.
 
+    ``mmsis`` names the ships to keep; none means all.
     ``keep_seq`` keeps the arrival number, which sinks use to resolve a ship and
     second seen again in a later micro-batch.
     """
-    parsed = parse_messages(messages, box).drop("received_at_exact", "payload")
+    parsed = parse_messages(messages, box, mmsis).drop("received_at_exact", "payload")
     kept = latest_arrival_per_second(parsed, F.col("reason").isNull())
     stamp = loaded_at if loaded_at is not None else F.localtimestamp()
     extra = ["seq"] if keep_seq else []

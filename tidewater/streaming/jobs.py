@@ -22,11 +22,13 @@ and operator state under a checkpoint folder, and writes each micro-batch with
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -38,6 +40,8 @@ from tidewater.sources import ais
 from tidewater.sources.tables import BatchLog, VersionedTable
 from tidewater.streaming.source import DEFAULT_LATENESS, event_time, final_watermark, landed_stream, run_available
 
+log = logging.getLogger(__name__)
+
 
 def _ntz(col):
     return col.cast("timestamp_ntz")
@@ -63,19 +67,53 @@ def capture_positions(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    box=ais.WATCHED_BOX,
+    ships=(),
+    span: Column | None = None,
 ) -> list[tuple[int, int]]:
     """Parse, keep the watched area and the last arrival per ship and second,
-    and append each micro-batch to the raw positions log. Returns (batch, rows)."""
+    and append each micro-batch to the raw positions log. Returns (batch, rows).
+
+    ``ships`` and ``span``, a condition on the messages, narrow down what is captured.
+    """
     counts: list[tuple[int, int]] = []
     _, write = _log_sink(spark, table_path, counts)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write(ais.capture_rows(df, keep_seq=True), batch_id)
+        taken = df if span is None else df.where(span)
+        write(ais.capture_rows(taken, box=box, keep_seq=True, mmsis=ships), batch_id)
 
     run_available(landed_stream(spark, messages_path, max_files_per_trigger), checkpoint, batch, "append")
     return counts
 
 
+def capture_snapshot(
+    spark: SparkSession,
+    messages_path: str,
+    table_path: str,
+    checkpoint: str,
+    box=ais.WATCHED_BOX,
+    ships=(),
+    start: datetime | None = None,
+    seconds: float = 600.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Capture the messages received in ``seconds`` from ``start`` on, also those that land late.
+
+    The default start is when the message with the lowest arrival number was received, so a
+    restart should name the start. Rows and distinct ships captured are logged.
+    """
+    received = F.col("received_at").cast("timestamp_ntz")
+    if start is None:
+        start = spark.read.parquet(messages_path).agg(F.min_by(received, "seq")).first()[0]
+    first = F.lit(start and start.isoformat()).cast("timestamp_ntz")
+    span = (received >= first) & (received < first + F.make_dt_interval(secs=F.lit(seconds)))
+    capture_positions(spark, messages_path, table_path, checkpoint, max_files_per_trigger, box, ships, span)
+    rows = read_positions(spark, table_path)
+    log.info("captured %d rows of %d ships", *rows.agg(F.count(F.lit(1)), F.count_distinct("mmsi")).first())
+    return rows
+
+
 def _captured(spark: SparkSession) -> DataFrame:
     """What capture makes of a feed without messages."""
     return ais.capture_rows(spark.createDataFrame([], "seq long, received_at timestamp, payload string"), keep_seq=True)
