@@ -36,8 +36,7 @@ def attach_registry(emissions: DataFrame, registry: DataFrame) -> DataFrame:
     """Left join staged emissions to the staged registry on IMO, with design defaults.
 
     A registry IMO listed twice yields two rows per emission row, as an
-    equi-join does. The registry is a dimension and is broadcast when its row
-    count is within bounds.
+    equi-join does.
     """
     reg = registry.select(
         F.col("imo_number").alias("_r_imo"),
