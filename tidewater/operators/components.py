@@ -3,8 +3,8 @@
 Links are rewired in turns so that every node points at the smallest node it knows:
 first each node passes its smallest neighbour to its larger neighbours, then to its
 smaller ones. Paths shrink by more than half in a turn, so a chain of a million nodes
-needs a few turns, and the loop ends when a turn changes nothing. No turn creates more
-links than it was given, however large a component is.
+needs a few turns, and the loop ends once all links form stars around smallest nodes. No
+turn creates more links than it was given, however large a component is.
 """
 
 from __future__ import annotations
@@ -26,18 +26,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links"
     )
     stars = links.where("high != low")
-    before = None
-    while True:
-        after = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if after == before:
-            break
-        before = after
+    while not _are_stars(stars):
         stars = materialize(_towards_smaller(_towards_larger(stars)), "stars")
     return links.select(F.col("low").alias("node")).union(links.select("high")).distinct().join(
         stars.select(F.col("high").alias("node"), F.col("low").alias("component")), "node", "left"
     ).select("node", F.coalesce("component", "node").alias("component"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either larger neighbours only, or a single smaller one."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("low", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return counts.where("up > 1 or (up = 1 and down > 0)").isEmpty()
+
+
 def _towards_larger(stars: DataFrame) -> DataFrame:
     ends = stars.select(F.col("high").alias("at"), F.col("low").alias("to")).union(
         stars.select(F.col("low"), F.col("high"))
