@@ -82,14 +82,25 @@ def range_masks(bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` (the least member of each row's component) after rows ``a`` are linked to rows ``b``."""
+    while True:
+        ends = np.sort([label[a], label[b]], axis=0)
+        if (ends[0] == ends[1]).all():
+            return label
+        np.minimum.at(label, ends[1], ends[0])
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def near_links(groups: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of fingerprints of one group within ``bits`` bits, enough of them to connect all such pairs."""
+    """Links from fingerprints to one of their component, by pairs of a group within ``bits`` bits."""
     group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
     prints = groups.flatten().to_numpy().view(np.uint64)
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
     order = np.lexsort((table[:, 0], group))
     group, prints, table = group[order], prints[order], table[order]
-    label, first, found = np.arange(len(prints)), np.arange(len(prints)), []
+    label, first = np.arange(len(prints)), np.arange(len(prints))
     for shift in range(1, len(prints)):
         # Rows are in the order of their first distance, so a pair too far apart ends its row.
         first = first[first + shift < len(prints)]
@@ -101,16 +112,15 @@ def near_links(groups: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
         a = first[label[first] != label[first + shift]]
         a = a[np.abs(table[a] - table[a + shift]).max(1, initial=0) <= bits]
         a = a[np.bitwise_count(prints[a] ^ prints[a + shift]) <= bits]
-        least = np.minimum(label[a], label[a + shift])
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, a + shift, least)
-        found.append((prints[a], prints[a + shift]))
-    none = np.zeros(0, np.uint64)
-    return np.concatenate([none, *(a for a, _ in found)]), np.concatenate([none, *(b for _, b in found)])
+        label = unite(label, a, a + shift)
+    linked = np.flatnonzero(label != np.arange(len(label)))
+    return prints[linked], prints[label[linked]]
 
 
 def link_fingerprints(distinct: DataFrame, bits: int, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """a, b: links that connect all of the ``distinct`` fingerprints within ``bits`` bits of each other.
+    """a, b: links that connect all ``distinct`` fingerprints within ``bits`` bits of each other.
+
+    A link may join two fingerprints that only others between them bring together.
 
     A large group is dealt out in parts of about ``group_rows``, and each pair of parts is
     compared in a task of its own.
