@@ -41,6 +41,25 @@ def test_slots_must_be_consistent(spark):
     assert not leaks(spark, ["so put 9 here and then 8 there"], [item])
 
 
+def test_short_items_are_found_whatever_stands_before_them(spark):
+    items = ["Name the smallest odd prime.", "Tom has 3 apples and buys 4 more at noon.", "Minutes after noon the ship sails."]
+    texts = [
+        "please Name the smallest odd prime.",
+        "so Tom has 3 apples and buys 4 more at noon.",
+        "Well. Jonas has 5 apples and buys 2 more at noon.",
+        "at 12 Minutes after noon the ship sails.",
+        "jonas has 5 apples and buys 2 more at noon",
+    ]
+    assert leaks(spark, texts, items) == {(0, 0): 1, (1, 1): 1, (2, 1): 1, (3, 2): 1}
+
+
+def test_words_at_the_edge_of_a_row_ignore_the_next_row(spark):
+    items = ["put 7 here, take vitamin A", "a ship sails from 7 to 7.", "7 ships sail from here"]
+    # Four times, so that rows lie side by side in a partition.
+    found = leaks(spark, ["so " + items[0] + " now", "so " + items[1]], items * 4)
+    assert found == {(k % 3, k): 1 for k in range(12) if k % 3 < 2}
+
+
 def test_short_items_repeated_rows_and_empty_tables(spark):
     item = "Name the smallest odd prime."
     assert leaks(spark, ["please NAME the smallest odd prime now", "name the smallest"], [item, item]) == {(0, 0): 1, (0, 1): 1}

@@ -43,14 +43,23 @@ SHORTEST = 5
 FILTER_WORDS = 1 << 18
 
 
-def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template code, own code and placeholder mark of each word, and each row's first word.
+#: Ways to read a window's first word, as code, placeholder mark and places where it may be read so.
+Reading = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Reading], np.ndarray]:
+    """Template code, own code and placeholder mark of each word, its readings, and each row's first word.
 
     Words are letters and digits, Latin letters case folded; punctuation only counts inside a number. A
-    capitalised word after a small letter or comma and a blank is a name.
+    capitalised word after a small letter or comma and a blank is a name. Where a window begins, the text
+    before it may differ from copy to copy, so its first word is read in every way that it has on its
+    own: as it stands, as a name if it is capitalised, and as a unit if it is one.
     """
     padded = np.concatenate([[0, 0], data, [0]]).astype(np.uint8)
-    inside = WORD[data] | (JOINS_DIGITS[data] & DIGIT[padded[1:-2]] & DIGIT[padded[3:]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    joins = JOINS_DIGITS[data] & DIGIT[padded[1:-2]] & DIGIT[padded[3:]] & ~edge[:-1] & ~edge[1:]
+    inside = WORD[data] | joins
     starts, ends, at = token_spans(inside, bounds)
     folded = fold_latin(data)
     accented_capital = np.pad(folded != data, (2, 3))
@@ -59,13 +68,18 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     number = digits[ends] > digits[starts]
     after_number = np.insert(number[:-1], 0, False) if len(number) else number
     after_number[at[:-1][at[:-1] < len(starts)]] = False
-    unit = after_number & ~number & np.isin(own, UNIT_CODES)
+    measure = ~number & np.isin(own, UNIT_CODES)
+    unit = after_number & measure
     within = starts - bounds[row_of(starts, bounds)] >= 2
-    name = within & ~number & ~unit & CAPITAL[data[starts]] & SMALL[padded[starts + 3]]
-    name &= BLANK[padded[starts + 1]] & CARRIES_ON[padded[starts]]
-    name &= ~accented_capital[starts + 4] & ~accented_capital[starts]
+    capitalised = ~number & (ends > starts + 1) & CAPITAL[data[starts]] & SMALL[padded[starts + 3]]
+    capitalised &= ~accented_capital[starts + 4]
+    name = within & ~unit & capitalised & BLANK[padded[starts + 1]] & CARRIES_ON[padded[starts]]
+    name &= ~accented_capital[starts]
     codes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, own)))
-    return codes, own, number | unit | name, at
+    always = np.ones(len(own), bool)
+    readings = [(np.where(number, NUMBER, own), number, always)]
+    readings += [(np.full(len(own), code), always, may) for code, may in ((NAME, capitalised), (UNIT, measure))]
+    return codes, own, number | unit | name, readings, at
 
 
 def fold_latin(data: np.ndarray) -> np.ndarray:
@@ -93,12 +107,12 @@ def slot_pattern(values: np.ndarray) -> str:
 
 
 def template_windows(texts: DataFrame, window: int, literal_share: float, wanted: np.ndarray | None = None) -> DataFrame:
-    """id, window (hash) and slots (pattern) of the template windows of texts (id, text).
+    """id, window (hash), slots (pattern) and words (hash of the words as they stand) of the template windows of texts (id, text).
 
     Without ``wanted``, a filter by hash, texts are benchmark items: one of SHORTEST words or
     more that is shorter than ``window`` is a window as a whole. With it, texts are documents
-    and may hold windows of all these lengths. Windows with fewer than ``literal_share``
-    plain words say too little and are left out.
+    and may hold windows of all these lengths. A window comes once for each reading of its first
+    word. Windows with fewer than ``literal_share`` plain words say too little and are left out.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -106,29 +120,34 @@ def template_windows(texts: DataFrame, window: int, literal_share: float, wanted
         bits = shared.value
         for batch in batches:
             for first, data, bounds in pieces(batch.column("text")):
-                codes, own, slot, at = template(data, bounds)
-                hashes, slots = SpanHashes(codes), np.insert(np.cumsum(slot), 0, 0)
+                codes, own, slot, readings, at = template(data, bounds)
+                hashes, exact, slots = SpanHashes(codes), SpanHashes(own), np.insert(np.cumsum(slot), 0, 0)
                 row_end, length = (np.repeat(x, np.diff(at)) for x in (at[1:], np.diff(at)))
-                rows, windows, patterns = [], [], []
+                rows, windows, patterns, words = [], [], [], []
                 for size in range(SHORTEST, window + 1):
-                    grams = hashes.grams(size)
-                    start = np.arange(len(grams))
-                    good = start + size <= row_end[: len(grams)]
-                    good &= size - (slots[size:] - slots[: len(grams)]) >= literal_share * size
-                    if bits is not None:
-                        word = bits[(grams >> np.uint64(6)) % np.uint64(FILTER_WORDS)]
-                        good &= (word >> (grams & np.uint64(63)) & np.uint64(1)).astype(bool)
-                    elif size < window:
-                        good &= length[: len(grams)] == size
-                    start = np.flatnonzero(good)
-                    rows.append(first + row_of(start, at))
-                    windows.append(grams[start])
-                    patterns += [slot_pattern(own[k : k + size][slot[k : k + size]]) for k in start.tolist()]
+                    rest = hashes.grams(size - 1)[1:]
+                    count = len(rest)
+                    fits = np.arange(count) + size <= row_end[:count]
+                    if bits is None and size < window:
+                        fits &= length[:count] == size
+                    plain = size - (slots[size:] - slots[1 : count + 1])
+                    for code, filled, may in readings:
+                        grams = mix(code[:count] + rest)
+                        good = fits & may[:count] & (plain - filled[:count] >= literal_share * size)
+                        if bits is not None:
+                            word = bits[(grams >> np.uint64(6)) % np.uint64(FILTER_WORDS)]
+                            good &= (word >> (grams & np.uint64(63)) & np.uint64(1)).astype(bool)
+                        start = np.flatnonzero(good)
+                        rows.append(first + row_of(start, at))
+                        windows.append(grams[start])
+                        words.append(exact.of(start, start + size))
+                        for k in start.tolist():
+                            patterns.append(slot_pattern(own[k : k + size][np.append(filled[k], slot[k + 1 : k + size])]))
                 ids = batch.column("id").take(pa.array(np.concatenate(rows)))
-                found = [ids, pa.array(signed(np.concatenate(windows))), pa.array(patterns, pa.string())]
-                yield pa.RecordBatch.from_arrays(found, ["id", "window", "slots"])
+                windows, words = (pa.array(signed(np.concatenate(x))) for x in (windows, words))
+                yield pa.RecordBatch.from_arrays([ids, windows, pa.array(patterns, pa.string()), words], ["id", "window", "slots", "words"])
 
-    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, window long, slots string")
+    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, window long, slots string, words long")
 
 
 def window_filter(windows: DataFrame) -> np.ndarray:
@@ -151,7 +170,7 @@ def find_leaks(
     window: int = 10,
     literal_share: float = 0.5,
 ) -> DataFrame:
-    """``id``, ``item`` and n_windows: how many template windows of a benchmark item a document holds.
+    """``id``, ``item`` and n_windows: how many different windows of a benchmark item a document holds.
 
     Documents that hold none are not listed. An item of fewer than SHORTEST words, or a null
     text, matches nothing. Rows that share an id count as one document.
@@ -159,6 +178,6 @@ def find_leaks(
     items = benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("text"))
     items = materialize(template_windows(items, window, literal_share).distinct(), "templates")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    held = template_windows(texts, window, literal_share, window_filter(items)).distinct()
+    held = template_windows(texts, window, literal_share, window_filter(items)).drop("words").distinct()
     pairs = held.join(items.withColumnRenamed("id", "item"), ["window", "slots"])
-    return pairs.groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.count(F.lit(1)).alias("n_windows"))
+    return pairs.groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.count_distinct("words").alias("n_windows"))
