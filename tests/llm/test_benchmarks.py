@@ -53,6 +53,13 @@ def test_short_items_are_found_whatever_stands_before_them(spark):
     assert leaks(spark, texts, items) == {(0, 0): 1, (1, 1): 1, (2, 1): 1, (3, 2): 1}
 
 
+def test_items_of_mostly_numbers_are_found_as_exact_copies_only(spark):
+    item = "What comes next: 2, 4, 8, 16, 32, 64, 128?"
+    long = "Continue: 3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8, 9, 7, 9"
+    texts = ["so " + item + " Well.", "so " + item.replace("16", "17"), "Now " + long + " and on", "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12"]
+    assert leaks(spark, texts, [item, long]) == {(0, 0): 1, (2, 1): 7}
+
+
 def test_words_at_the_edge_of_a_row_ignore_the_next_row(spark):
     items = ["put 7 here, take vitamin A", "a ship sails from 7 to 7.", "7 ships sail from here"]
     # Four times, so that rows lie side by side in a partition.

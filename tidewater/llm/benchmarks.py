@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders, so a question that was copied with
 other values keeps its template. Windows of template words are joined by hash. A match
 also needs consistent slots: places that hold one value in the item hold one value in the
-document, and places with different values hold different ones.
+document, and places with different values hold different ones. A window of mostly
+placeholders says too little as a template, so only its exact copies match.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ FOLDED = BYTE_CODES[np.where(CAPITAL, _ALL + 32, _ALL)]
 SHORTEST = 5
 #: 64-bit words of the filter that spares documents' windows the join; its size doesn't depend on the data.
 FILTER_WORDS = 1 << 18
+#: Stands in for the slots of a window that is joined by its own words and values.
+EXACT = "="
 
 
 #: Ways to read a window's first word, as code, placeholder mark and places where it may be read so.
@@ -112,7 +115,8 @@ def template_windows(texts: DataFrame, window: int, literal_share: float, wanted
     Without ``wanted``, a filter by hash, texts are benchmark items: one of SHORTEST words or
     more that is shorter than ``window`` is a window as a whole. With it, texts are documents
     and may hold windows of all these lengths. A window comes once for each reading of its first
-    word. Windows with fewer than ``literal_share`` plain words say too little and are left out.
+    word. One with fewer than ``literal_share`` plain words has the hash of its own words and
+    values instead, and EXACT for slots.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -131,9 +135,14 @@ def template_windows(texts: DataFrame, window: int, literal_share: float, wanted
                     if bits is None and size < window:
                         fits &= length[:count] == size
                     plain = size - (slots[size:] - slots[1 : count + 1])
-                    for code, filled, may in readings:
+                    for k, (code, filled, may) in enumerate(readings):
                         grams = mix(code[:count] + rest)
-                        good = fits & may[:count] & (plain - filled[:count] >= literal_share * size)
+                        good, vague = fits & may[:count], plain - filled[:count] < literal_share * size
+                        if k == 0:
+                            start = np.flatnonzero(good & vague)
+                            grams[start] = exact.of(start, start + size)
+                        else:
+                            good &= ~vague
                         if bits is not None:
                             word = bits[(grams >> np.uint64(6)) % np.uint64(FILTER_WORDS)]
                             good &= (word >> (grams & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -141,8 +150,9 @@ def template_windows(texts: DataFrame, window: int, literal_share: float, wanted
                         rows.append(first + row_of(start, at))
                         windows.append(grams[start])
                         words.append(exact.of(start, start + size))
-                        for k in start.tolist():
-                            patterns.append(slot_pattern(own[k : k + size][np.append(filled[k], slot[k + 1 : k + size])]))
+                        for i in start.tolist():
+                            values = own[i : i + size][np.append(filled[i], slot[i + 1 : i + size])]
+                            patterns.append(EXACT if vague[i] else slot_pattern(values))
                 ids = batch.column("id").take(pa.array(np.concatenate(rows)))
                 windows, words = (pa.array(signed(np.concatenate(x))) for x in (windows, words))
                 yield pa.RecordBatch.from_arrays([ids, windows, pa.array(patterns, pa.string()), words], ["id", "window", "slots", "words"])
