@@ -55,6 +55,22 @@ def test_model_adds_spans_that_look_alike_and_keeps_the_strict_ones(spark):
         assert r.doc_id >= 5000 or r.doc_id % 4 != 3 or not r.added
 
 
+def test_model_adds_forms_that_the_strict_formats_miss(spark):
+    right = {
+        "email": ["lou.hart (at) example (dot) edu", "desk[at]mail.example.com"],
+        "ip": ["192 .0 .2 .201"],
+        "card": ["3714 496353 98431"],
+        "phone": ["(312) 555-0188", "0151 7654321"],
+    }
+    wrong = ["them @ home. Later", "11, 13, 17, 19", "4222222222222222", "2018-11-30", "0444333222111000", "500 600 700"]
+    rows = [(kind, f"you may use {form} for it") for kind, forms in right.items() for form in forms]
+    rows += [("", f"you may use {form} for it") for form in wrong]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id string, text string"), id="text").collect()
+    added = {(KINDS[s.kind], r.text[s.start : s.stop]) for r in got for s in r.added}
+    assert added == {(kind, form) for kind, forms in right.items() for form in forms}
+    assert not any(r.strict for r in got)
+
+
 def test_texts_without_candidates_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     assert [(r.strict, r.added) for r in find_personal_data(docs).collect()] == [([], [])]

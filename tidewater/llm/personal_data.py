@@ -1,9 +1,9 @@
 """Personal data in texts: strict formats, and a boosted-tree model for what they miss.
 
 Generators with wide patterns propose spans that may overlap. Gradient-boosted trees learn
-from their format and context which of them look like the spans that the strict formats
-confirm. A threshold for each kind, set on rows that the trees haven't seen, then selects
-the spans that are added.
+from a small table of labelled forms, most of which the strict formats miss, which of them are
+personal data. A threshold for each kind, set on forms that the trees haven't seen, then
+selects the spans that are added. So what is found in a text doesn't depend on other texts.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import materialize
@@ -28,14 +28,63 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WIDE = {
-    "email": re.compile(r"[\w.%+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[\w-]{1,64}\s?(?:\.|\(dot\)|\[dot\])\s?\w{2,24}"),
+    "email": re.compile(r"[\w.%+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[\w-]{1,64}\s?(?:\.|\(dot\)|\[dot\])\s?\w{2,24}(?:(?:\.|\s?\(dot\)\s?|\s?\[dot\]\s?)\w{2,24}){0,8}"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:\s?[.,]\s?[0-9]{1,3}){3}(?![\w.])"),
     "card": re.compile(r"(?<!\w)[0-9](?:[ .-]{0,2}[0-9]){12,22}(?!\w)"),
     "phone": re.compile(r"(?<!\w)(?:\+|00)?[0-9(](?:[ ()./-]{0,3}[0-9]){6,16}(?!\w)"),
 }
 CONTEXT = re.compile(r"mail|phone|tel|call|fax|contact|card|visa|pay|address|host|login|server", re.IGNORECASE)
 SPAN = "struct<kind: int, start: int, stop: int>"
-CANDIDATE = "struct<kind: int, start: int, stop: int, known: boolean, touches: boolean, features: array<double>>"
+CANDIDATE = "struct<kind: int, start: int, stop: int, features: array<double>>"
+
+#: Forms by kind that are personal data, and forms that only look alike. All are made up or reserved for examples.
+RIGHT_FORMS = {
+    "email": [
+        "anna (at) example (dot) com", "j.miller(at)mail.example.org", "info [at] example [dot] net", "office@ example.com",
+        "sales @example.org", "tom_7 @ example.net", "m.lee[at]example.com", "press (at) example.org", "ina[at]example[dot]com",
+        "kim.park (at) mail (dot) example (dot) org", "service(at)example(dot)net", "k.berg @ mail.example.com",
+    ],
+    "ip": [
+        "192 . 168 . 0 . 1", "192. 168. 1. 20", "172 .16 .254 .1", "192.168. 1.20", "203 .0 .113 .9", "198.51.100 .23",
+        "198. 51. 100. 7", "203.0.113 . 77", "198 . 51 . 100 . 140", "203. 0. 113. 25", "192 .0 .2 .146", "172.16 .31.8",
+    ],
+    "card": [
+        "3782 822463 10005", "378282246310005", "4111.1111.1111.1111", "4012- 8888- 8888- 1881", "3714-496353-98431",
+        "5555.5555.5555.4444", "371449635398431", "5105- 1051- 0510- 5100", "6011.1111.1111.1117", "4111  1111  1111  1111",
+        "3787 344936 71000", "5555- 5555- 5555- 4444", "378734493671000", "6011  0009  9013  9424", "3787-344936-71000", "4012.8888.8888.1881",
+    ],
+    "phone": [
+        "(212) 555-0142", "212-555-0142", "0049 30 1234567", "(415) 555 0199", "030 / 1234567", "0171 2345678", "212.555.0142",
+        "646-555-0117", "(030) 123 45 67", "030-1234567", "0033 1 23 45 67 89", "0171 / 9876543", "(0171) 234-5678", "415 555-0123",
+        "0044 20 7946 0018", "(646) 555-0163", "020 7946 0018", "0800 123 4567", "415.555.0136", "0161 496 0752",
+        "01712345678", "0049301234567", "0304567890", "02079460018",
+    ],
+}
+WRONG_FORMS = {
+    "email": [
+        "me @ home. Then", "2 kg @ 3.50", "look (at) this. It", "sold 40 @ 12.75", "meet @ noon. Bring", "tickets @ 5.00",
+        "lunch @ work. Fine", "you @ school. Bye", "rows [at] 4.20", "3 @ 1.25", "party @ eight. Come", "all (at) once. So",
+    ],
+    "ip": [
+        "1,234,567,890", "12, 14, 16, 18", "3. 4. 5. 6", "1, 2, 3, 4", "300. 400. 500. 600", "10,20,30,40", "7. 8. 9. 10", "120, 130, 140, 150",
+        "1.5, 2.5", "999 . 120 . 4 . 700", "12. 13. 14. 15", "192,168,120,101", "21. 22. 23. 24", "512. 256. 128. 64", "8 . 9 . 10 . 11", "100,200,250,225",
+    ],
+    "card": [
+        "4111.1111.1111.1112", "1234567890123456", "3782 822463 10006", "378282246310006", "2019 2020 2021 2022", "4012- 8888- 8888- 1882",
+        "10 20 30 40 50 60 70 80", "5555555555554445", "1 2 3 4 5 6 7 8 9 10 11 12", "100 200 300 400 500", "978-3-16-148410-0", "7295016384027156",
+        "100000000000009", "1690000000007", "2000 2001 2002 2008", "10 11 12 13 14 15 17", "900000000000001", "1700000000003",
+    ],
+    "phone": [
+        "2021-05-12", "2019 2020 2021", "1234567890123456", "12.05.2021", "10 20 30 40 50", "978-3-16-148410-0", "1 2 3 4 5 6 7 8", "1999-2004",
+        "4000 5000 6000", "2021-05-12 10", "1.200.300", "100 200 300 400", "12 000 000", "03/04/2020", "0.1234567", "20210512", "1990/1991",
+        "52.5200 13.4050", "3.14159265", "1 000 000 000", "123456789012", "01.02.2020", "05/12/2021", "0.25 0.50 0.75", "200 300 400", "110 120 130", "7295016384027156", "123456789",
+        "0123456789012345", "0045678901234567", "0987654321098765", "0300400500600700", "0012345678901234", "0765432109876543",
+    ],
+}
+#: What a form stands in; each form comes in all of them.
+FRAMES = ["{}", "it says {} there", "and then {}, as before", "The last one was {}.", "call or mail {} today", "Contact: {}"]
+#: One form in so many isn't shown to the trees, but sets the thresholds.
+HELD_OUT = 4
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,6 +116,7 @@ def describe(text: str, kind: int, start: int, stop: int) -> list[float]:
     """Format and context of a proposed span."""
     span, before, after = text[start:stop], text[max(0, start - 24) : start], text[stop : stop + 1]
     groups = re.findall("[0-9]+", span)
+    digits = "".join(groups)
     return [
         float(x)
         for x in (
@@ -74,13 +124,15 @@ def describe(text: str, kind: int, start: int, stop: int) -> list[float]:
             len(groups[0]) if groups else 0, span.count("."), span.count("-"), span.count(" "), span.count("("),
             "@" in span, span.startswith("+"), span.startswith("00"), bool(CONTEXT.search(before)),
             before[-1:].isspace(), after in ",.;!?" if after else 2,
+            span.count(","), ". " in span, digits[:1] or -1, len(groups[-1]) if groups else 0,
+            kind == 2 and passes_luhn(digits), kind == 1 and all(int(g) <= 255 for g in groups),
         )
     ]
 
 
 def propose(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple]:
-    """Candidates of the wide patterns: whether a strict span confirms them, or touches them."""
-    by_start = sorted((start, stop, kind) for kind, start, stop in strict)
+    """Kind, start, stop and features of the wide patterns' candidates that touch no strict span."""
+    by_start = sorted((start, stop) for _, start, stop in strict)
     for kind, name in enumerate(KINDS):
         if kind == 0 and "@" not in text and "at)" not in text and "at]" not in text:
             continue
@@ -89,15 +141,26 @@ def propose(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple]:
             start, stop = m.span()
             while first < len(by_start) and by_start[first][1] <= start:
                 first += 1
-            near = [s for s in by_start[first : first + 8] if s[0] < stop and s[1] > start]
-            yield kind, start, stop, any(s[2] == kind for s in near), bool(near), describe(text, kind, start, stop)
+            if not any(s[0] < stop and s[1] > start for s in by_start[first : first + 8]):
+                yield kind, start, stop, describe(text, kind, start, stop)
+
+
+def labelled_candidates() -> Iterator[tuple[int, list[float], float, bool]]:
+    """Kind, features, label and whether it is held out, of the candidates in all labelled forms."""
+    for label, forms in ((1.0, RIGHT_FORMS), (0.0, WRONG_FORMS)):
+        for name, texts in forms.items():
+            for k, form in enumerate(texts):
+                for frame in FRAMES:
+                    for kind, _, _, features in propose(frame.format(form), []):
+                        if KINDS[kind] == name:
+                            yield kind, features, label, k % HELD_OUT == HELD_OUT - 1
 
 
 def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
     kind = docs.schema[id].dataType.simpleString()
     schema = f"key long, id {kind}, strict array<{SPAN}>, candidates array<{CANDIDATE}>"
     span = pa.struct([(c, pa.int32()) for c in ("kind", "start", "stop")])
-    candidate = pa.struct([*span, ("known", pa.bool_()), ("touches", pa.bool_()), ("features", pa.list_(pa.float64()))])
+    candidate = pa.struct([*span, ("features", pa.list_(pa.float64()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +169,7 @@ def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
                 content = value.as_py() or ""
                 spans = strict_spans(content)
                 strict.append([dict(zip(("kind", "start", "stop"), s)) for s in spans])
-                fields = ("kind", "start", "stop", "known", "touches", "features")
+                fields = ("kind", "start", "stop", "features")
                 candidates.append([dict(zip(fields, c)) for c in propose(content, spans)])
             columns = [batch.column("key"), batch.column("id"), pa.array(strict, pa.list_(span)), pa.array(candidates, pa.list_(candidate))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "id", "strict", "candidates"])
@@ -114,51 +177,45 @@ def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
     return docs.select(F.xxhash64(id, text).alias("key"), F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(scan, schema)
 
 
-def find_personal_data(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", sample_rows: int = 20_000, precision: float = 0.99
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = 0.99) -> DataFrame:
     """``id``, strict and added of every row: lists of (kind, start, stop), by kind and start.
 
     Kinds are places in KINDS; start and stop count code points, stop is exclusive. strict has
     the spans of strict format, added those that the model adds; these touch no strict one.
-    The model learns from about ``sample_rows`` candidates. A kind's threshold is the lowest
-    one at which a share of ``precision`` of the unseen candidates above it are confirmed by a
-    strict format; without such a threshold, or without examples of both sorts, the kind gets
-    no added spans. A null text is an empty one.
+    A kind's threshold is the lowest score from one half on at which a share of ``precision`` of
+    the held-out candidates above it are right; without one, the kind gets no added spans.
+    A null text is an empty one.
     """
     found = materialize(_scan(docs, id, text), "spans")
-    candidates = found.select("key", F.explode("candidates").alias("c")).select(
-        "key", "c.*", array_to_vector("c.features").alias("vector"), F.col("c.known").cast("double").alias("label")
-    )
-    added = _select(candidates, sample_rows, precision)
-    strict = F.array_sort("strict").alias("strict")
-    if added is None:
-        return found.select(F.col("id").alias(id), strict, F.array().cast(f"array<{SPAN}>").alias("added"))
+    model, threshold = fit(docs.sparkSession, precision)
+    needed = F.lit(None).cast("int")
+    for kind, least in threshold.items():
+        needed = F.when(F.col("kind") == kind, least).otherwise(needed)
+    candidates = found.select("key", F.explode("candidates").alias("c")).select("key", "c.*")
+    added = _score(model, candidates).where(F.col("score") >= needed)
     added = added.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "stop"))).alias("added"))
     return found.join(added, "key", "left").select(
-        F.col("id").alias(id), strict, F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")
+        F.col("id").alias(id), F.array_sort("strict").alias("strict"), F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")
     )
 
 
-def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame | None:
-    """Candidates apart from strict spans that reach their kind's threshold."""
-    place = F.pmod(F.xxhash64("key", "kind", "start"), F.lit(1 << 20))
-    share = min(1.0, sample_rows / max(1, candidates.count()))
-    sample = materialize(candidates.where(place < share * (1 << 20)), "sample")
-    unseen = place % 4 == 0
-    seen = sample.where(~unseen)
-    if seen.select("label").distinct().count() < 2:
-        return None
+def _score(model: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
+    """``candidates`` with score, the model's probability in whole hundredths."""
+    scored = model.transform(candidates.withColumn("vector", array_to_vector("features")))
+    return scored.withColumn("score", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
+
+
+def fit(spark: SparkSession, precision: float) -> tuple[GBTClassificationModel, dict[int, int]]:
+    """The model of the labelled forms, and the threshold of each kind that has one."""
+    schema = "kind int, features array<double>, label double, held_out boolean"
+    labelled = spark.createDataFrame(list(labelled_candidates()), schema).coalesce(1)
+    seen = labelled.where("not held_out").withColumn("vector", array_to_vector("features"))
     model = GBTClassifier(featuresCol="vector", maxIter=15, maxDepth=4, seed=1).fit(seen)
-    score = F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("score")
-    bins = model.transform(sample.where(unseen)).groupBy("kind", score).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    bins = _score(model, labelled.where("held_out")).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
     threshold, totals = {}, {}
-    for row in sorted(bins.collect(), key=lambda r: (r.kind, -r.score)):
+    for row in sorted(bins.where("score >= 50").collect(), key=lambda r: (r.kind, -r.score)):
         n, right = totals.get(row.kind, (0, 0))
         totals[row.kind] = n, right = n + row.n, right + row.right
         if right >= precision * n:
             threshold[row.kind] = row.score
-    if not threshold:
-        return None
-    needed = F.create_map(*(F.lit(x) for pair in threshold.items() for x in pair))[F.col("kind")]
-    return model.transform(candidates.where(~F.col("touches"))).where(score >= needed)
+    return model, threshold
