@@ -71,6 +71,12 @@ def test_model_adds_forms_that_the_strict_formats_miss(spark):
     assert not any(r.strict for r in got)
 
 
+def test_rare_kinds_are_added_beside_many_number_tables(spark):
+    rows = [(i, "100 200 300 400; " * 100) for i in range(300)] + [(300, "or lou.hart (at) example (dot) edu")]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("size(added) > 0").collect()
+    assert [(r.doc_id, [tuple(s) for s in r.added]) for r in got] == [(300, [(0, 3, 34)])]
+
+
 def test_texts_without_candidates_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     assert [(r.strict, r.added) for r in find_personal_data(docs).collect()] == [([], [])]
