@@ -30,3 +30,9 @@ def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([("a text", None)], "text string, lang string")
     assert identify(docs, train(docs)).first().lang_pred == "und"
     assert identify(docs.limit(0), train(docs.limit(0))).count() == 0
+
+
+def test_copies_of_a_text_count_once_in_training(spark):
+    rows = [("the ship sails at noon", "en"), ("a cold wind from the north", "en"), ("das Schiff fährt am Mittag", "de")]
+    once, often = (train(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 50))
+    assert (once.weights == often.weights).all()

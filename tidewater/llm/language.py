@@ -53,18 +53,19 @@ def gram_buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[Iterator[np.ndar
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 4000) -> LanguageModel:
-    """Fit on about ``rows_per_language`` rows of each language, taken by a hash of the text.
+    """Fit on about ``rows_per_language`` different texts of each language, taken by a hash of the text.
 
-    Rows without text or language are left out; language frequencies count all rows.
+    Rows without text or language are left out; language frequencies count all rows, copies too.
     The driver gets BUCKETS counts a language and nothing that grows with the rows.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    totals = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    sizes, texts = ({r.lang: r[c] for r in totals} for c in ("n", "texts"))
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32))
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, rows_per_language / sizes[k])))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    share = F.create_map(*(F.lit(x) for k in languages for x in (k, rows_per_language / texts[k])))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
