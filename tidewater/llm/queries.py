@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import benchmarks, language, mixing, passages, personal_data, quality, sharding, simhash, suffixes, urls
+from tidewater.llm import benchmarks, language, manifest, mixing, passages, personal_data, quality, sharding, simhash, suffixes, urls
 from tidewater.session import prepare, read_table
 
 #: Verdict, host and path; a rule holds for subdomains too, and the longest that fits wins.
@@ -163,3 +163,25 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labelled = spark.createDataFrame(LABELLED_URLS, "url string, block int")
     judged = urls.judge_urls(read_table(spark, root, "pages"), labelled, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for every document, and whether a copy that lost line breaks in places passes it.
+
+    The copy stands for one that went through a faulty transfer: documents whose id has an even
+    checksum lost their line breaks there.
+    """
+    prepare(spark)
+    faulty = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(faulty, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest.build_manifest(read_table(spark, root, "documents"), found={"text": found})
+    siblings = F.translate(F.array_join("proof", ""), manifest.SELF, "")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
