@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import benchmarks, language, manifest, mixing, passages, personal_data, quality, sharding, simhash, suffixes, urls
+from tidewater.llm import (
+    benchmarks,
+    collocations,
+    jaccard,
+    language,
+    manifest,
+    mixing,
+    passages,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    suffixes,
+    urls,
+)
 from tidewater.session import prepare, read_table
 
 #: Verdict, host and path; a rule holds for subdomains too, and the longest that fits wins.
@@ -185,3 +199,15 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document by shared 4-word runs, at a similarity of 85 percent or more."""
+    prepare(spark)
+    return jaccard.jaccard_groups(read_table(spark, root, "documents"), size=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    prepare(spark)
+    return collocations.collocations(read_table(spark, root, "documents"), least=10, contained=0.5, top=2000)

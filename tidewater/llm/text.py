@@ -13,6 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 PIECE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -93,6 +94,27 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
     return SpanHashes(codes[data]).of(starts, ends)
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of spans that are in order and don't overlap, as an Arrow column."""
+    step = np.zeros(len(data) + 1, np.int64)
+    np.add.at(step, starts, 1)
+    np.add.at(step, ends, -1)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    inside = np.cumsum(step[:-1]) > 0
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+
+
+def text_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span that no known rule makes equal for different long texts.
+
+    Running sums have such rules, for texts of a thousand letters or more. Each distinct text is
+    hashed once, so common words cost little.
+    """
+    texts = span_texts(data, starts, ends).dictionary_encode()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts.dictionary.to_pylist()), np.uint64, len(texts.dictionary))
+    return codes[texts.indices.to_numpy()]
+
+
 def row_of(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The row that holds each position."""
     return np.searchsorted(bounds, positions, "right") - 1
