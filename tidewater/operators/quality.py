@@ -8,6 +8,7 @@ the per-relation results are unpivoted into one report row per check.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,30 @@ def relation_report(spark: SparkSession, relation: str, df: DataFrame, checks: l
     )
 
 
+FAILED_SCHEMA = "relation string, check_name string, column_name string, value string, record string"
+
+
+def violating_rows(relation: str, df: DataFrame, checks: list) -> DataFrame:
+    """One row per check and row of ``df`` that violates it, the whole row as JSON in ``record``.
+
+    All row checks run in one pass. For ``unique``, all rows of a repeated value violate it.
+    """
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+
+    def finding(check: str, column: str) -> Column:
+        text = F.col(column).cast("string").alias("value")
+        return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), text)
+
+    row_checks = [(c, column, _condition(c, column, args)) for c, column, args in checks if c != "unique"]
+    findings = F.array(*[F.when(broken, finding(c, column)) for c, column, broken in row_checks])
+    parts = [df.select(F.explode(F.array_compact(findings)).alias("f"), record.alias("record"))] if row_checks else []
+    for check, column, _ in checks:
+        if check == "unique":
+            repeated = df.groupBy(column).count().where("count > 1").select(column)
+            parts.append(df.join(repeated, column, "left_semi").select(finding(check, column).alias("f"), record.alias("record")))
+    return reduce(DataFrame.union, parts).select(F.lit(relation).alias("relation"), "f.*", "record")
+
+
 def quality_report(spark: SparkSession, relations: Mapping[str, Callable[[], DataFrame] | DataFrame]) -> DataFrame:
     """Eighteen check rows over the named relations (DataFrames or thunks)."""
     reports = []

@@ -121,9 +121,21 @@ def newest_per_point_hour(entries: DataFrame) -> DataFrame:
         "forecast_time",
         *[F.col(f"_b.{c}").alias(c) for c in measures],
         F.col("_b.fetched_at").alias("loaded_at"),
+        F.col("_b.doc_id").alias("doc_id"),
     )
 
 
 def ingest_forecasts(docs: DataFrame) -> DataFrame:
     """Raw weather rows: one per grid point and forecast hour, newest fetch winning."""
     return newest_per_point_hour(forecast_entries(docs)).select(*RAW_WEATHER_COLUMNS)
+
+
+def newest_forecasts(rows: DataFrame) -> DataFrame:
+    """One row per grid point and forecast hour of raw weather rows that also have a ``doc_id``.
+
+    The newest fetch wins, then the highest ``doc_id``, in whatever order documents arrive.
+    """
+    key = ["latitude", "longitude", "forecast_time"]
+    rest = [c for c in rows.columns if c not in (*key, "loaded_at", "doc_id")]
+    best = F.max(F.struct("loaded_at", "doc_id", *rest)).alias("best")
+    return rows.groupBy(*key).agg(best).select(*key, "best.*").select(*rows.columns)

@@ -12,14 +12,17 @@ readers see:
   replaces its own output instead of adding to it. Readers resolve the rows
   of a key to the newest one (merge on read), which avoids rewriting the table
   for every micro-batch.
+- ``PartedTable`` holds parts, such as report files or days, that are replaced on their own:
+  loading a part again replaces it, and leaves all others as they are.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +42,13 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def among(column: Column, values: Iterable) -> Column:
+    """Whether ``column`` is one of ``values``; null is a value like any other."""
+    values = list(values)
+    known = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return known | column.isNull() if None in values else known
+
+
 class VersionedTable:
     """A Parquet table replaced atomically by writing a new version folder."""
 
@@ -124,6 +134,38 @@ class BatchLog:
         return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest]).select(*data_cols)
 
 
+class PartedTable:
+    """A Parquet table whose parts are replaced one by one, laid out as ``part=<p>/version=<n>``.
+
+    A part may be null. Readers see each part's newest version; parts are few enough to list.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def replace(self, df: DataFrame, part: Column, parts: Iterable[str | None] = ()) -> None:
+        """Replace the parts that ``df`` has rows of, and empty those of ``parts`` that it has none of."""
+        rows = df.withColumn("part", part.cast("string")).withColumn("is_row", F.lit(True))
+        named = self.spark.createDataFrame([(p,) for p in parts], "part string").withColumn("is_row", F.lit(False))
+        rows = rows.unionByName(named, allowMissingColumns=True).withColumn("version", F.lit(time.time_ns() // 1000))
+        rows.write.mode("append").partitionBy("part", "version").parquet(self.path)
+
+    def read(self) -> DataFrame | None:
+        """All rows with their ``part`` as text, or None if nothing was ever written."""
+        rows = read_if_written(self.spark, self.path)
+        if rows is None:
+            return None
+        rows = rows.withColumn("part", F.col("part").cast("string"))
+        newest: dict[int, list[str | None]] = {}
+        for r in rows.groupBy("part").agg(F.max("version").alias("version")).collect():
+            newest.setdefault(r.version, []).append(r.part)
+        current = F.lit(False)
+        for version, parts in newest.items():
+            current |= (F.col("version") == version) & among(F.col("part"), parts)
+        return rows.where(current & F.col("is_row")).drop("version", "is_row")
+
+
 class AppendTable:
     """An append-only Parquet table; each append commits atomically as one job."""
 
