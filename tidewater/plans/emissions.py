@@ -11,6 +11,7 @@ from tidewater.operators import models, peers, serving, traffic
 from tidewater.operators.identity import identity_components
 from tidewater.plans import catalog as C
 from tidewater.session import scratch_path
+from tidewater.sources import report_sheets
 
 
 def stage_emissions(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +26,11 @@ def load_registry(spark: SparkSession, root: str) -> DataFrame:
     return C.registry_lines(spark, root)
 
 
+def load_report_sheets(spark: SparkSession, root: str) -> DataFrame:
+    C.prepare(spark)
+    return report_sheets.load_report_sheets(C.read_table(spark, root, "report_sheets"))
+
+
 def vessel_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return C.vessel_efficiency(spark, root)
 

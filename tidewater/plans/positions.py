@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import berths, inventory, serving, tracks, traffic
+from tidewater.operators import berths, identity, inventory, seakeeping, serving, staging, tracks, traffic
 from tidewater.plans import catalog as C
 from tidewater.session import materialize
 from tidewater.sources import ais
@@ -54,6 +54,16 @@ def berth_to_berth_voyages(spark: SparkSession, root: str) -> DataFrame:
     return berths.berth_to_berth_voyages(track, stays, berths.berth_areas(stays))
 
 
+def fill_missing_imo(spark: SparkSession, root: str) -> DataFrame:
+    heard = materialize(C.raw_positions(spark, root), "positions")
+    return identity.fill_missing_imo(staging.stage_positions(heard), heard)
+
+
+def hull_speed_in_waves(spark: SparkSession, root: str) -> DataFrame:
+    links = vessel_identity_links(spark, root)
+    return seakeeping.hull_speed_in_waves(C.vessel_voyages(spark, root), links, C.stg_registry(spark, root))
+
+
 def emission_inventory(spark: SparkSession, root: str) -> DataFrame:
     rates = inventory.ship_rates(vessel_identity_links(spark, root), C.vessel_efficiency(spark, root))
     return inventory.emission_inventory(_track(spark, root), rates)
