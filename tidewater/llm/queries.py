@@ -20,6 +20,7 @@ from tidewater.llm import (
     suffixes,
     urls,
 )
+from tidewater.llm.url_labels import labelled_urls
 from tidewater.session import prepare, read_table
 
 #: Verdict, host and path; a rule holds for subdomains too, and the longest that fits wins.
@@ -31,64 +32,6 @@ URL_RULES = [
     ("block", "com", "/de/"),
 ]
 
-#: URLs labelled by hand: 1 for gambling, advertising, pill, adult and link-farm sites.
-LABELLED_URLS = [
-    ("https://www.casino-royal.net/slots", 1),
-    ("http://online-casino-bonus.com/win/big", 1),
-    ("https://free-spins-casino.net/bonus", 1),
-    ("http://win-money-now.com/jackpot", 1),
-    ("https://sports-bets-today.net/odds", 1),
-    ("http://free-bets-online.org/tips", 1),
-    ("https://ads-server.net/click/123", 1),
-    ("http://track-ads.com/banner/7", 1),
-    ("https://ad-track-pixel.net/t.gif", 1),
-    ("http://cheap-meds-pills.com/order", 1),
-    ("https://buy-pills-online.net/cheap", 1),
-    ("http://cheap-viagra-pills.org/shop", 1),
-    ("https://adult-videos-x.com/watch", 1),
-    ("http://xxx-adult-chat.net/live", 1),
-    ("https://hot-adult-cams.org/1", 1),
-    ("http://spam-links-farm.com/page/99", 1),
-    ("https://link-farm-seo.net/backlinks", 1),
-    ("http://seo-spam-pages.org/keywords", 1),
-    ("https://www.city-library.org/opening-hours", 0),
-    ("http://museum-of-ships.com/en/exhibits", 0),
-    ("https://blog.gardening-notes.net/fr/tomates", 0),
-    ("http://www.river-university.org/courses/12", 0),
-    ("https://news.daily-harbour.com/de/2021/05", 0),
-    ("http://m.weather-report.net/es/245", 0),
-    ("https://forum.cycling-club.org/thread/834", 0),
-    ("http://recipes.home-kitchen.com/en/123.html", 0),
-    ("https://docs.open-tools.net/guide/install", 0),
-    ("http://www.mountain-hut.org/en/474", 0),
-    ("https://history.old-town.net/archive?page=2", 0),
-    ("http://science-weekly.com/articles/960", 0),
-    ("https://blog.language-school.net/fr/88/", 0),
-    ("http://m.train-times.com/en/25", 0),
-    ("https://www.public-health.org/advice/685", 0),
-    ("http://photos.northern-lights.net/es/770", 0),
-    ("https://theatre-tickets.com/en/853/", 0),
-    ("https://www.national-station.net/en/148.html", 0),
-    ("http://the-other-weather.com/fr/825?page=2", 0),
-    ("https://m.nutrition-notes.net/en/728", 0),
-    ("http://that-thing-there.org/de/453#top", 0),
-    ("https://blog.with-the-children.com/en/671", 0),
-    ("http://education-and-nation.net/es/797", 0),
-    ("https://hat-and-thread.com/shop/hats/12", 0),
-    ("http://www.earth-and-death.org/essays/369", 0),
-    ("https://north-south-path.net/fr/414", 0),
-    ("http://chat-about-trains.com/en/978", 0),
-    ("https://www.station-clock.org/en/471", 0),
-    ("http://further-reading.net/en/533/", 0),
-    ("https://thirteen-threads.com/de/46", 0),
-    ("http://blog.action-and-motion.net/en/960", 0),
-    ("https://data-tables.org/track-records/2020", 0),
-    ("http://farm-and-field.net/cheap-seeds", 0),
-    ("https://free-maps.org/download/777", 0),
-    ("http://betty-writes.com/online/stories", 0),
-    ("http://www.music-lessons.org/piano/676", 0),
-]
-
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; a quarter of them is held out from training."""
@@ -174,7 +117,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by a model fitted to the labelled URLs."""
     prepare(spark)
-    labelled = spark.createDataFrame(LABELLED_URLS, "url string, block int")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, block int")
     judged = urls.judge_urls(read_table(spark, root, "pages"), labelled, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -56,14 +56,13 @@ def judge_urls(
     id: str = "page_id",
     url: str = "url",
     features: int = 1 << 15,
-    block_from: float = 0.2,
+    block_from: float = 0.5,
 ) -> DataFrame:
     """``id``, host, path, rule, block_score and verdict (allow or block) of every row.
 
     A fitting rule decides; else the score, from a model fitted to the small table ``labelled``
-    (url, block 0 or 1), does: it blocks from ``block_from`` on. That is below one half, as a URL
-    shares few n-grams with a small table, and one that shares none scores far lower. A null url or one without ``://`` has an
-    empty host and path and is judged like any other.
+    (url, block 0 or 1), does: it blocks from ``block_from`` on. A null url or one without
+    ``://`` has an empty host and path and is judged like any other.
     """
 
     def split(table: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def judge_urls(
     known = split(labelled.select("url", F.col("block").cast("double").alias("label")))
     steps = [
         HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=50),
+        LogisticRegression(regParam=0.001, maxIter=50),
     ]
     model = Pipeline(stages=steps).fit(known)
     scored = model.transform(split(pages.select(F.col(id).alias("id"), F.col(url).alias("url"))))
