@@ -7,11 +7,19 @@ smallest hour gap, then the earlier forecast time, then the smaller latitude and
 longitude. A position without candidates keeps NULL weather.
 
 The predicate has no equality, which would make Spark compare every position
-with every forecast. Both sides get a grid cell instead: 2 degrees by 2 degrees
-by 6 hours, the size of the bounds, so a candidate always lies in the position's
-cell or one of its 26 neighbours. Each forecast row is copied to its 27
-neighbouring cells (an ``explode`` of literal offsets, not a join to an offsets
-table, which would bring back a nested-loop join); positions stay in one cell,
+with every forecast. Both sides get a grid cell instead, of 6 hours and of a width
+that depends on how dense the forecasts are around the position:
+
+- If a forecast shares the position's cell of an eighth of a degree, the nearest one is
+  less than a quarter of a degree away, and cells of that width are searched.
+- Else, if one shares its cell of half a degree, cells of one degree are searched.
+- Else cells of 2 degrees are, the size of the bound.
+
+So a forecast that can win always lies in the position's cell or one of its 26
+neighbours, and a dense lattice gives a position few candidates. A small table of
+occupied cells tells each position its width. Each forecast row is copied to its 27
+neighbouring cells of each width (an ``explode`` of literal offsets, not a join to an
+offsets table, which would bring back a nested-loop join); positions stay in one cell,
 so no pair appears twice. A left equi-join on the cell, with the exact predicate
 inside the join condition (a later filter would drop unmatched positions), then
 a ``min`` over a struct of the ordering keys picks the winner. The ``min``
@@ -22,7 +30,7 @@ and adaptive execution could then not split a hot cell (a busy port).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.timefn import epoch_hour, truncate
@@ -31,15 +39,83 @@ DEGREES = 2.0
 HOURS = 6
 WEATHER_COLUMNS = ["wave_height_m", "wind_speed_ms", "wind_speed_knots", "sea_state", "water_temperature_c"]
 
+#: Widths of the searched cells, nearest search first, as parts of the bound in degrees.
+WIDTHS = (1 / 8, 1 / 2, 1)
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
-def _cells(lat, lon, hour, degrees: float, hours: int):
-    return (
-        F.floor(lat / F.lit(degrees)).cast("long"),
-        F.floor(lon / F.lit(degrees)).cast("long"),
-        F.floor(hour / F.lit(hours)).cast("long"),
+def _cell(value: Column, width: float) -> Column:
+    return F.floor(value / F.lit(width)).cast("long")
+
+
+def _near_cell(lat: Column, lon: Column, degrees: float) -> Column:
+    """A bit for the small cell (half the nearest width) among the 16 of the cell around it."""
+    small = degrees * WIDTHS[0] / 2
+    place = F.pmod(_cell(lat, small), F.lit(4)) * 4 + F.pmod(_cell(lon, small), F.lit(4))
+    return F.call_function("shiftleft", F.lit(1), place.cast("int"))
+
+
+def candidate_pairs(
+    positions: DataFrame, weather: DataFrame, time_col: str, degrees: float, hours: int, weather_columns: list[str]
+) -> DataFrame:
+    """Each position (``_pos``) with every forecast that is compared with it, or with none."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    middle = degrees * WIDTHS[1] / 2
+    around = [_cell(lat, middle).alias("_m_lat"), _cell(lon, middle).alias("_m_lon")]
+    w_hour, p_hour = epoch_hour(F.col("forecast_time")), epoch_hour(F.col(time_col))
+    occupied = (
+        weather.select(*around, _cell(w_hour, hours).alias("_c_h"), _near_cell(lat, lon, degrees).alias("bit"))
+        .groupBy("_m_lat", "_m_lon", "_c_h")
+        .agg(F.bit_or("bit").alias("_occupied"))
+    )
+    pos = positions.select(
+        F.struct(*[F.col(c) for c in positions.columns]).alias("_pos"),
+        lat.alias("_plat"),
+        lon.alias("_plon"),
+        p_hour.alias("_phour"),
+        _cell(p_hour, hours).alias("_c_h"),
+        _near_cell(lat, lon, degrees).alias("_bit"),
+        *around,
+    ).join(occupied, ["_m_lat", "_m_lon", "_c_h"], "left")
+    near = F.col("_occupied").bitwiseAND(F.col("_bit")) != 0
+    level = F.when(near, 0).when(F.col("_occupied").isNotNull(), 1).otherwise(2)
+    width = F.element_at(F.array(*[F.lit(float(degrees * w)) for w in WIDTHS]), F.col("_level") + 1)
+    pos = pos.withColumn("_level", level).select(
+        "_pos", "_plat", "_plon", "_phour", "_c_h", "_level",
+        F.floor(F.col("_plat") / width).alias("_c_lat"),
+        F.floor(F.col("_plon") / width).alias("_c_lon"),
+    )
+
+    copies = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("level"),
+                (_cell(lat, degrees * w) + a).alias("lat"),
+                (_cell(lon, degrees * w) + b).alias("lon"),
+                (_cell(w_hour, hours) + c).alias("h"),
+            )
+            for k, w in enumerate(WIDTHS)
+            for a, b, c in _OFFSETS
+        ]
+    )
+    wx = weather.select(
+        lat.alias("_wlat"),
+        lon.alias("_wlon"),
+        F.col("forecast_time").alias("_wtime"),
+        w_hour.alias("_whour"),
+        *[F.col(c).alias(f"_w_{c}") for c in weather_columns],
+        F.explode(copies).alias("_k"),
+    )
+    cond = (
+        (F.col("_level") == F.col("_k.level"))
+        & (F.col("_c_lat") == F.col("_k.lat"))
+        & (F.col("_c_lon") == F.col("_k.lon"))
+        & (F.col("_c_h") == F.col("_k.h"))
+        & (F.abs(F.col("_plat") - F.col("_wlat")) < degrees)
+        & (F.abs(F.col("_plon") - F.col("_wlon")) < degrees)
+        & (F.abs(F.col("_phour") - F.col("_whour")) < hours)
     )
+    return pos.join(wx, cond, "left")
 
 
 def nearest_forecast(
@@ -52,50 +128,10 @@ def nearest_forecast(
 ) -> DataFrame:
     """``positions`` with the chosen forecast's ``weather_columns`` (NULL when none)."""
     pos_cols = positions.columns
-    p_hour = epoch_hour(F.col(time_col))
-    plat, plon, ph = _cells(F.col("latitude"), F.col("longitude"), p_hour, degrees, hours)
-    pos = positions.select(
-        F.struct(*[F.col(c) for c in pos_cols]).alias("_pos"),
-        F.col("latitude").alias("_plat"),
-        F.col("longitude").alias("_plon"),
-        p_hour.alias("_phour"),
-        plat.alias("_c_lat"),
-        plon.alias("_c_lon"),
-        ph.alias("_c_h"),
-    )
-
-    w_hour = epoch_hour(F.col("forecast_time"))
-    wlat, wlon, wh = _cells(F.col("latitude"), F.col("longitude"), w_hour, degrees, hours)
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS])
-    wx = weather.select(
-        F.col("latitude").alias("_wlat"),
-        F.col("longitude").alias("_wlon"),
-        F.col("forecast_time").alias("_wtime"),
-        w_hour.alias("_whour"),
-        *[F.col(c).alias(f"_w_{c}") for c in weather_columns],
-        wlat.alias("_wc_lat"),
-        wlon.alias("_wc_lon"),
-        wh.alias("_wc_h"),
-        F.explode(offsets).alias("_o"),
-    ).select(
-        "*",
-        (F.col("_wc_lat") + F.col("_o.a")).alias("_k_lat"),
-        (F.col("_wc_lon") + F.col("_o.b")).alias("_k_lon"),
-        (F.col("_wc_h") + F.col("_o.c")).alias("_k_h"),
-    ).drop("_o", "_wc_lat", "_wc_lon", "_wc_h")
-
+    joined = candidate_pairs(positions, weather, time_col, degrees, hours, weather_columns)
     dlat = F.abs(F.col("_plat") - F.col("_wlat"))
     dlon = F.abs(F.col("_plon") - F.col("_wlon"))
     dh = F.abs(F.col("_phour") - F.col("_whour"))
-    cond = (
-        (F.col("_c_lat") == F.col("_k_lat"))
-        & (F.col("_c_lon") == F.col("_k_lon"))
-        & (F.col("_c_h") == F.col("_k_h"))
-        & (dlat < degrees)
-        & (dlon < degrees)
-        & (dh < hours)
-    )
-    joined = pos.join(wx, cond, "left")
     pick = F.min(
         F.struct(
             (dlat + dlon).alias("d"),

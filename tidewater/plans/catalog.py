@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import efficiency, staging, weather
 from tidewater.operators.nearest_weather import vessel_voyages as _voyages
-from tidewater.session import prepare, read_table, spread
+from tidewater.session import materialize, prepare, read_table, spread
 from tidewater.sources import ais, forecasts
 from tidewater.sources.emission_reports import DEFAULT_PERIODS, ingest_emission_reports
 from tidewater.sources.registry import load_registry
@@ -72,7 +72,8 @@ def fleet_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vessel_voyages(spark: SparkSession, root: str) -> DataFrame:
-    return _voyages(stg_positions(spark, root), stg_weather(spark, root))
+    # The forecasts are read twice, by cell and by row; parse their documents once.
+    return _voyages(stg_positions(spark, root), materialize(stg_weather(spark, root), "forecasts"))
 
 
 def weather_conditions(spark: SparkSession, root: str) -> DataFrame:
