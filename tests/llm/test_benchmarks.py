@@ -71,3 +71,25 @@ def test_short_items_repeated_rows_and_empty_tables(spark):
     item = "Name the smallest odd prime."
     assert leaks(spark, ["please NAME the smallest odd prime now", "name the smallest"], [item, item]) == {(0, 0): 1, (0, 1): 1}
     assert leaks(spark, [], [item]) == {} == leaks(spark, ["a b c d e f g"], [])
+
+
+def test_a_shared_instruction_is_no_leak_but_whole_items_are(spark):
+    # Made-up benchmark items that begin alike, and documents that quote only how they begin.
+    head = "Read the following question with care and choose the one best answer from the list below. "
+    things = "anchor rope sail mast keel rudder deck hull cabin winch buoy chart lamp oar net hook pump valve chain flag".split()
+    items = [f"{head}Which {a} did the old sailor of the {b} mend before the storm came in?" for a, b in zip(things, things[1:] + things[:1])]
+    quotes = [f"Our teacher {k} always said: {head}Which we did, day after day, until it was dark." for k in range(50)]
+    copies = [f"Here it is. {item} Nobody knew." for item in items[:3]]
+    assert set(leaks(spark, quotes + copies, items)) == {(50 + k, k) for k in range(3)}
+
+
+def test_items_of_one_template_are_found(spark):
+    items = [f"A ship carries {n} boxes and unloads {n + 3} of them at noon; how many remain?" for n in range(10, 30)]
+    found = leaks(spark, ["So: " + items[4] + " Well.", "A ship carries boxes and unloads them."], items)
+    assert {doc for doc, _ in found} == {0} and (0, 4) in found
+
+
+def test_very_short_items_are_found_where_they_stand_alone(spark):
+    items = ["Name a prime.", "Why?", "2 + 2 = 4"]
+    texts = ["Well. Name a prime. Good.", "please name a prime number", "why", "that is why it sank", "Sum: 2 + 2 = 4", "2 + 2 = 5"]
+    assert set(leaks(spark, texts, items)) == {(0, 0), (2, 1), (4, 2)}
