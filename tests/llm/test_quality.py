@@ -30,6 +30,9 @@ def test_statistics_equal_brute_force(spark):
         for _ in range(150)
     ]
     texts += [None, "", "\n\n", "x", "a b c d e f g h " * 9000]
+    # Made up for the test: two long lines whose sums of powers modulo 2**64 are equal.
+    line = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    texts += [line + "\n" + line.translate(str.maketrans("ab", "ba")), line + "\n" + line]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int")
     got = {r.doc_id: tuple(r[c] for c in STATISTICS) for r in rule_statistics(docs).collect()}
     assert got == {i: brute(t) for i, t in enumerate(texts)}

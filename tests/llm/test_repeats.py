@@ -77,6 +77,17 @@ def test_strings_equal_brute_force(spark, merge_rows):
     assert sorted((str(r.doc_id), bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got) == want
 
 
+def test_long_words_made_to_have_equal_running_sums_differ(spark):
+    # Made up for the test: sums of powers modulo 2**64 are equal for these two words.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"word{k}" for k in range(34))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}")], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]
+    docs = docs.limit(1).union(docs.limit(1))
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [35, 35]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(docs).count() == 0

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.repeats import covered, repeated_windows, split_runs, text_key, with_runs
-from tidewater.llm.text import join_words, pieces, word_codes, words
+from tidewater.llm.text import join_words, pieces, text_codes, words
 
 
 def _word_symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, at = words(data, bounds)
-    return word_codes(data, starts, ends), at
+    return text_codes(data, starts, ends), at
 
 
 def remove_repeated_passages(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import BLANK, BYTE_CODES, SpanHashes, mix, pieces, row_of, token_spans, word_codes, words
+from tidewater.llm.text import BLANK, SpanHashes, mix, pieces, row_of, text_codes, token_spans, words
 from tidewater.session import materialize
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -40,11 +40,11 @@ def rule_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
                 with_word = filled[end] > filled[begin]
                 begin, end = begin[with_word], end[with_word]
                 row = row_of(begin, bounds)
-                lines = _in_row(SpanHashes(BYTE_CODES[data]).of(begin, end), row)
+                lines = _in_row(text_codes(data, begin, end), row)
                 _, earliest = np.unique(lines, return_index=True)
                 counts.append(np.bincount(row, minlength=rows) - np.bincount(row[earliest], minlength=rows))
 
-                grams = SpanHashes(word_codes(data, starts, ends)).grams(REPEAT_WINDOW)
+                grams = SpanHashes(text_codes(data, starts, ends)).grams(REPEAT_WINDOW)
                 row = np.repeat(np.arange(rows), np.diff(at))
                 own = np.flatnonzero(row[: len(grams)] == row[REPEAT_WINDOW - 1 :][: len(grams)])
                 grams = _in_row(grams[own], row[own])
