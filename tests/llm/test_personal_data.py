@@ -1,7 +1,7 @@
 import random
 import re
 
-from tidewater.llm.personal_data import KINDS, find_personal_data, passes_luhn, strict_spans
+from tidewater.llm.personal_data import KINDS, find_personal_data, passes_luhn, propose, strict_spans
 
 # All addresses and numbers in this file are made up for the tests.
 PATTERNS = [
@@ -81,3 +81,27 @@ def test_texts_without_candidates_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "nothing here")], "doc_id long, text string")
     assert [(r.strict, r.added) for r in find_personal_data(docs).collect()] == [([], [])]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_learns_from_marked_texts(spark):
+    # The messages are made up: numbers after "cabin line" are phone numbers, those after "crate" aren't.
+    rng = random.Random(5)
+    texts = []
+    for i in range(400):
+        number = f"0{rng.randrange(10**8, 10**9)}"
+        lead = "Call the cabin line " if i % 2 else "Order crate "
+        marked = [(len(lead), len(lead) + len(number), "phone")] if i % 2 else []
+        texts.append((lead + number, marked))
+    texts += [(None, []), ("", None), texts[0]]
+    marked = spark.createDataFrame(texts, "text string, spans array<struct<start: int, end: int, kind: string>>")
+    docs = spark.createDataFrame(
+        [(1, "é Call the cabin line 0612345678"), (2, "Order crate 0612345678")], "doc_id int, text string"
+    )
+    got = {r.doc_id: [tuple(s) for s in r.added] for r in find_personal_data(docs, marked=marked).collect()}
+    assert got == {1: [(3, 22, 32)], 2: []}
+
+
+def test_numbers_beside_list_numbers_are_proposed_alone():
+    text = "(2) 0612345678. (3) 0612345679"
+    proposed = {text[start:stop] for kind, _, start, stop, _ in propose(text, []) if KINDS[kind] == "phone"}
+    assert {"0612345678", "0612345679"} <= proposed

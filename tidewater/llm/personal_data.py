@@ -1,9 +1,10 @@
 """Personal data in texts: strict formats, and a boosted-tree model for what they miss.
 
 Generators with wide patterns propose spans that may overlap. Gradient-boosted trees learn
-from a small table of labelled forms, most of which the strict formats miss, which of them are
-personal data. A threshold for each kind, set on forms that the trees haven't seen, then
-selects the spans that are added. So what is found in a text doesn't depend on other texts.
+which of them are personal data, from texts with marked spans and from a small table of
+labelled forms. A threshold for each kind, set on examples that the trees haven't seen, then
+selects the spans that are added. So what is found in a text doesn't depend on the other texts
+that are searched.
 """
 
 from __future__ import annotations
@@ -28,14 +29,26 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WIDE = {
-    "email": re.compile(r"[\w.%+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[\w-]{1,64}\s?(?:\.|\(dot\)|\[dot\])\s?\w{2,24}(?:(?:\.|\s?\(dot\)\s?|\s?\[dot\]\s?)\w{2,24}){0,8}"),
-    "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:\s?[.,]\s?[0-9]{1,3}){3}(?![\w.])"),
+    "email": re.compile(r"[\w.%+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[\w-]{1,64}\s?(?:\.|\(dot\)|\[dot\])\s?\w{2,24}(?:(?:\.|\s?\(dot\)\s?|\s?\[dot\]\s?)\w{2,24}){0,8}", re.IGNORECASE),
+    "ip": re.compile(
+        r"(?<![\w.])[0-9]{1,3}(?:\s?[.,]\s?[0-9]{1,3}){3}(?![\w.])"
+        r"|(?<![\w:.])[0-9A-Fa-f]{1,4}(?:(?::{1,3}[0-9A-Fa-f]{1,4}){2,7}|::[0-9A-Fa-f]{1,4})(?![\w:])"
+    ),
     "card": re.compile(r"(?<!\w)[0-9](?:[ .-]{0,2}[0-9]){12,22}(?!\w)"),
     "phone": re.compile(r"(?<!\w)(?:\+|00)?[0-9(](?:[ ()./-]{0,3}[0-9]){6,16}(?!\w)"),
 }
-CONTEXT = re.compile(r"mail|phone|tel|call|fax|contact|card|visa|pay|address|host|login|server", re.IGNORECASE)
+#: Words before a span that tell of people and hosts, or of other things with numbers.
+CONTEXT = re.compile(r"mail|phone|tel|call|fax|contact|card|visa|pay|address|host|login|server|mobil|ring|appel|write|reach", re.IGNORECASE)
+REFERENCE = re.compile(r"isbn|order|invoice|bill|account|number|client no|ref|version|total|konto|compte|rechnung|faktura|bestell|n[or]\.|\b(?:imo|mmsi|iban|id)\b", re.IGNORECASE)
+UNIT = re.compile(r"\s?(?:kg|t|km|nm|m|eur|usd|[€$%])(?!\w)", re.IGNORECASE)
+#: What stands before the words that belong to a span.
+BREAK = re.compile(r"[0-9;,\n]|[.!?] (?=[^\W\d_])")
+#: A wide match may run on into another number here.
+JOINT = re.compile(r"(?<=[0-9])[ ()./-]{2,}(?=[0-9])")
+LEAST_DIGITS = 7
 SPAN = "struct<kind: int, start: int, stop: int>"
-CANDIDATE = "struct<kind: int, start: int, stop: int, features: array<double>>"
+CANDIDATE = "struct<kind: int, place: int, start: int, stop: int, features: array<double>>"
+LABELLED = "place string, kind int, features array<double>, label double, held_out boolean"
 
 #: Forms by kind that are personal data, and forms that only look alike. All are made up or reserved for examples.
 RIGHT_FORMS = {
@@ -67,6 +80,7 @@ WRONG_FORMS = {
     ],
     "ip": [
         "1,234,567,890", "12, 14, 16, 18", "3. 4. 5. 6", "1, 2, 3, 4", "300. 400. 500. 600", "10,20,30,40", "7. 8. 9. 10", "120, 130, 140, 150",
+        "12:30:45", "08:15:00", "1:2:3", "23:59:59", "1:10:100", "07:05:30", "17:45:10", "06:00:00",
         "1.5, 2.5", "999 . 120 . 4 . 700", "12. 13. 14. 15", "192,168,120,101", "21. 22. 23. 24", "512. 256. 128. 64", "8 . 9 . 10 . 11", "100,200,250,225",
     ],
     "card": [
@@ -85,6 +99,9 @@ WRONG_FORMS = {
 FRAMES = ["{}", "it says {} there", "and then {}, as before", "The last one was {}.", "call or mail {} today", "Contact: {}"]
 #: One form in so many isn't shown to the trees, but sets the thresholds.
 HELD_OUT = 4
+#: The trees learn from so many marked texts at most.
+MARKED_ROWS = 20_000
+TREES = 30
 
 
 def passes_luhn(digits: str) -> bool:
@@ -117,50 +134,96 @@ def describe(text: str, kind: int, start: int, stop: int) -> list[float]:
     span, before, after = text[start:stop], text[max(0, start - 24) : start], text[stop : stop + 1]
     groups = re.findall("[0-9]+", span)
     digits = "".join(groups)
+    words = BREAK.split(before)[-1]
     return [
         float(x)
         for x in (
             kind, len(span), sum(map(len, groups)), len(groups), max(map(len, groups), default=0),
             len(groups[0]) if groups else 0, span.count("."), span.count("-"), span.count(" "), span.count("("),
-            "@" in span, span.startswith("+"), span.startswith("00"), bool(CONTEXT.search(before)),
+            "@" in span, span.startswith("+"), span.startswith("00"), bool(CONTEXT.search(words)),
             before[-1:].isspace(), after in ",.;!?" if after else 2,
             span.count(","), ". " in span, digits[:1] or -1, len(groups[-1]) if groups else 0,
             kind == 2 and passes_luhn(digits), kind == 1 and all(int(g) <= 255 for g in groups),
+            bool(REFERENCE.search(words)), any(map(str.isalpha, words)), bool(UNIT.match(text, stop)), span.count(":"), "::" in span, any(map(str.isalpha, span)), span.count("/"),
+            before.endswith("(") or span.count("(") != span.count(")"), len(groups[1]) if len(groups) > 1 else 0,
         )
     ]
 
 
+def readings(kind: int, match: re.Match) -> Iterator[tuple[int, int]]:
+    """The match, and for a phone number its parts between joints: a list number may stand before it, or another number behind."""
+    yield match.span()
+    joints = list(JOINT.finditer(match[0])) if KINDS[kind] == "phone" else []
+    if joints:
+        starts = [match.start(), match.start() + joints[0].end() - joints[0][0].endswith("(")]
+        stops = [match.start() + joint.start() for joint in joints] + [match.end()]
+        for start in starts:
+            for stop in stops:
+                if (start, stop) != match.span() and sum(map(str.isdigit, match.string[start:stop])) >= LEAST_DIGITS:
+                    yield start, stop
+
+
 def propose(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple]:
-    """Kind, start, stop and features of the wide patterns' candidates that touch no strict span."""
+    """Kind, place, start, stop and features of the wide patterns' candidates that touch no strict span.
+
+    Candidates of one kind and place overlap, and at most one of them can be right.
+    """
     by_start = sorted((start, stop) for _, start, stop in strict)
     for kind, name in enumerate(KINDS):
-        if kind == 0 and "@" not in text and "at)" not in text and "at]" not in text:
+        if kind == 0 and "@" not in text and "at)" not in (lower := text.lower()) and "at]" not in lower:
             continue
         first = 0
         for m in WIDE[name].finditer(text):
-            start, stop = m.span()
-            while first < len(by_start) and by_start[first][1] <= start:
+            while first < len(by_start) and by_start[first][1] <= m.start():
                 first += 1
-            if not any(s[0] < stop and s[1] > start for s in by_start[first : first + 8]):
-                yield kind, start, stop, describe(text, kind, start, stop)
+            near = by_start[first : first + 8]
+            for start, stop in readings(kind, m):
+                if not any(s[0] < stop and s[1] > start for s in near):
+                    yield kind, m.start(), start, stop, describe(text, kind, start, stop)
 
 
-def labelled_candidates() -> Iterator[tuple[int, list[float], float, bool]]:
-    """Kind, features, label and whether it is held out, of the candidates in all labelled forms."""
+def labelled_candidates() -> Iterator[tuple[str, int, list[float], float, bool]]:
+    """Place, kind, features, label and whether it is held out, of the candidates in all labelled forms."""
     for label, forms in ((1.0, RIGHT_FORMS), (0.0, WRONG_FORMS)):
         for name, texts in forms.items():
             for k, form in enumerate(texts):
                 for frame in FRAMES:
-                    for kind, _, _, features in propose(frame.format(form), []):
+                    for kind, place, *_, features in propose(frame.format(form), []):
                         if KINDS[kind] == name:
-                            yield kind, features, label, k % HELD_OUT == HELD_OUT - 1
+                            yield f"{frame.format(form)}:{place}", kind, features, label, k % HELD_OUT == HELD_OUT - 1
+
+
+def marked_candidates(marked: DataFrame, text: str = "text", spans: str = "spans", rows: int = MARKED_ROWS) -> DataFrame:
+    """Place, kind, features, label and whether it is held out, of the candidates in texts with marked spans.
+
+    ``spans`` lists start, end (code points, exclusive) and kind by name; a candidate is right if
+    it is one of them. At most ``rows`` texts are taken, by a hash of the text. Texts without a
+    list of spans are left out.
+    """
+    struct = "array<struct<start: int, end: int, kind: string>>"
+    shape = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    texts = marked.select(F.col(text).alias("text"), shape.cast(struct).alias("spans")).dropna().distinct()
+    texts = texts.orderBy(F.xxhash64("text"), "text").limit(rows).withColumn("held_out", F.pmod(F.crc32(F.encode("text", "utf-8")), F.lit(HELD_OUT)) == 0)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                right = {(s["kind"], s["start"], s["end"]) for s in row["spans"]}
+                for kind, place, start, stop, features in propose(row["text"], strict_spans(row["text"])):
+                    found.append((f"{row['text']}:{place}", kind, features, float((KINDS[kind], start, stop) in right), row["held_out"]))
+            types = (pa.string(), pa.int32(), pa.list_(pa.float64()), pa.float64(), pa.bool_())
+            columns = zip(*found, strict=True) if found else [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["place", "kind", "features", "label", "held_out"])
+
+    return texts.mapInArrow(label, LABELLED)
 
 
 def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
     kind = docs.schema[id].dataType.simpleString()
     schema = f"key long, id {kind}, strict array<{SPAN}>, candidates array<{CANDIDATE}>"
     span = pa.struct([(c, pa.int32()) for c in ("kind", "start", "stop")])
-    candidate = pa.struct([*span, ("features", pa.list_(pa.float64()))])
+    candidate = pa.struct([(c, pa.int32()) for c in ("kind", "place", "start", "stop")] + [("features", pa.list_(pa.float64()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +232,7 @@ def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
                 content = value.as_py() or ""
                 spans = strict_spans(content)
                 strict.append([dict(zip(("kind", "start", "stop"), s)) for s in spans])
-                fields = ("kind", "start", "stop", "features")
+                fields = ("kind", "place", "start", "stop", "features")
                 candidates.append([dict(zip(fields, c)) for c in propose(content, spans)])
             columns = [batch.column("key"), batch.column("id"), pa.array(strict, pa.list_(span)), pa.array(candidates, pa.list_(candidate))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "id", "strict", "candidates"])
@@ -177,23 +240,27 @@ def _scan(docs: DataFrame, id: str, text: str) -> DataFrame:
     return docs.select(F.xxhash64(id, text).alias("key"), F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(scan, schema)
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = 0.99) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = 0.99, marked: DataFrame | None = None
+) -> DataFrame:
     """``id``, strict and added of every row: lists of (kind, start, stop), by kind and start.
 
     Kinds are places in KINDS; start and stop count code points, stop is exclusive. strict has
     the spans of strict format, added those that the model adds; these touch no strict one.
+    The model learns from ``marked`` texts, see ``marked_candidates``, beside the labelled forms.
     A kind's threshold is the lowest score from one half on at which a share of ``precision`` of
     the held-out candidates above it are right; without one, the kind gets no added spans.
     A null text is an empty one.
     """
     found = materialize(_scan(docs, id, text), "spans")
-    model, threshold = fit(docs.sparkSession, precision)
+    model, threshold = fit(docs.sparkSession, precision, marked)
     needed = F.lit(None).cast("int")
     for kind, least in threshold.items():
         needed = F.when(F.col("kind") == kind, least).otherwise(needed)
     candidates = found.select("key", F.explode("candidates").alias("c")).select("key", "c.*")
-    added = _score(model, candidates).where(F.col("score") >= needed)
-    added = added.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "stop"))).alias("added"))
+    sure = _score(model, candidates).where(F.col("score") >= needed)
+    best = sure.groupBy("key", "kind", "place").agg(F.max(F.struct("score", F.expr("stop - start"), "start", "stop")).alias("b"))
+    added = best.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("kind", "b.start", "b.stop"))).alias("added"))
     return found.join(added, "key", "left").select(
         F.col("id").alias(id), F.array_sort("strict").alias("strict"), F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")
     )
@@ -205,17 +272,37 @@ def _score(model: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
     return scored.withColumn("score", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
 
 
-def fit(spark: SparkSession, precision: float) -> tuple[GBTClassificationModel, dict[int, int]]:
-    """The model of the labelled forms, and the threshold of each kind that has one."""
-    schema = "kind int, features array<double>, label double, held_out boolean"
-    labelled = spark.createDataFrame(list(labelled_candidates()), schema).coalesce(1)
+def fit(spark: SparkSession, precision: float, marked: DataFrame | None = None) -> tuple[GBTClassificationModel, dict[int, int]]:
+    """The model of the labelled examples, and the threshold of each kind that has one."""
+    labelled = spark.createDataFrame(list(labelled_candidates()), LABELLED)
+    if marked is not None:
+        examples = materialize(marked_candidates(marked), "examples")
+        # Marked texts show how common each form is, so they alone set the thresholds of their kinds.
+        known = [row.kind for row in examples.where("held_out and label = 1").select("kind").distinct().collect()]
+        labelled = labelled.withColumn("held_out", F.col("held_out") & ~F.col("kind").isin(known)).unionByName(
+            examples.withColumn("held_out", F.col("held_out") & F.col("kind").isin(known))
+        )
+    # In one order, so that reruns learn the same trees.
+    labelled = labelled.coalesce(1).sortWithinPartitions(*labelled.columns)
     seen = labelled.where("not held_out").withColumn("vector", array_to_vector("features"))
-    model = GBTClassifier(featuresCol="vector", maxIter=15, maxDepth=4, seed=1).fit(seen)
-    bins = _score(model, labelled.where("held_out")).groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
-    threshold, totals = {}, {}
-    for row in sorted(bins.where("score >= 50").collect(), key=lambda r: (r.kind, -r.score)):
-        n, right = totals.get(row.kind, (0, 0))
-        totals[row.kind] = n, right = n + row.n, right + row.right
-        if right >= precision * n:
-            threshold[row.kind] = row.score
-    return model, threshold
+    model = GBTClassifier(featuresCol="vector", maxIter=TREES, maxDepth=5, seed=1).fit(seen)
+    return model, thresholds(_score(model, labelled.where("held_out")), precision)
+
+
+def thresholds(scored: DataFrame, precision: float) -> dict[int, int]:
+    """Per kind, the lowest score from 50 on above which a share of ``precision`` is right.
+
+    Only the best candidate of a place counts, as only that one is added.
+    """
+    best = scored.groupBy("kind", "place").agg(F.max(F.struct("score", F.col("features")[1], "label")).alias("b"))
+    bins = best.select("kind", "b.score", "b.label").groupBy("kind", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    counts = {(row.kind, row.score): (row.n, row.right) for row in bins.where("score >= 50").collect()}
+    threshold = {}
+    for kind in range(len(KINDS)):
+        n = right = 0
+        for score in range(100, 49, -1):
+            more, more_right = counts.get((kind, score), (0, 0))
+            n, right = n + more, right + more_right
+            if n and right >= precision * n:
+                threshold[kind] = score
+    return threshold

@@ -96,7 +96,8 @@ def _span_text(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data in every document: counts and places of strict formats, and all spans."""
     prepare(spark)
-    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    marked = read_table(spark, root, "marked_texts")
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"), precision=0.97, marked=marked)
     kinds = F.transform("strict", lambda s: s["kind"])
     counts = [
         F.size(F.filter(kinds, F.lit(k).__eq__)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)
