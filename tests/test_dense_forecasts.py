@@ -42,3 +42,12 @@ def test_dense_sparse_and_empty_areas_equal_the_definition_with_few_candidates(s
     # Three cells of a quarter degree hold 8 lattice points at most, each with up to three hours.
     assert len(dense) > 50 and max(r["count"] for r in dense) <= 8 * 8 * 3
     assert {r._level for r in pairs.select("_level").distinct().collect()} == set(range(len(WIDTHS)))
+
+
+def test_positions_are_not_repeated_for_each_forecast_around_them(spark):
+    positions = spark.createDataFrame([("a", START, 60.0, 4.0)] * 2, "mmsi string, received_at timestamp_ntz, latitude double, longitude double")
+    weather = spark.createDataFrame([(60 + i / 9, 4.0, START + dt.timedelta(hours=h), float(i)) for i in range(9) for h in range(12)], SCHEMA)
+    found = nearest_forecast(positions, weather, weather_columns=["wave_height_m"])
+    # An aggregate above the join would sort every pair of a position and a forecast.
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.wave_height_m for r in found.collect()] == [0.0, 0.0]
