@@ -124,3 +124,8 @@ def test_snapshot_takes_an_area_ships_and_a_time_span(spark, sf001):
     assert want.count() > 0
     for rows in got:
         assert rows.exceptAll(want).count() == 0 == want.exceptAll(rows).count()
+
+
+def test_open_sessions_come_from_the_saved_state(spark, sf0001, tmp_path):
+    found = jobs.voyage_sessions(spark, f"{sf0001}/ais_messages.parquet", f"{tmp_path}/t", f"{tmp_path}/c")
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
