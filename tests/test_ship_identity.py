@@ -49,3 +49,10 @@ def test_each_ship_is_compared_with_itself_in_calm_water(spark):
     assert rows["X-BOW", "Rough"] == (2, 3, pytest.approx((0.5 + 0.55) / 2))
     assert rows["X-BOW", "Slight"] == (1, 2, pytest.approx(1.0)) and rows["X-BOW", "Smooth"] == (1, 1, pytest.approx(1.0))
     assert rows["Conventional", "Rough"] == (1, 1, pytest.approx(0.75)) and rows["Conventional", "Slight"][0] == 1
+
+
+def test_no_search_looks_ahead_row_by_row(spark):
+    # Spark goes through such a frame anew for every row, so a chatty ship's day would take its square.
+    rows = spark.createDataFrame([("1", datetime(2024, 5, 6), 60.0, 5.0, "")], SCHEMA)
+    plan = fill_missing_imo(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedfollowing" not in plan

@@ -48,14 +48,16 @@ def fill_missing_imo(positions: DataFrame, heard: DataFrame) -> DataFrame:
     days = heard.groupBy("mmsi", "day").agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
     days = days.unionByName(gaps.select("mmsi", "day").distinct(), allowMissingColumns=True)
     days = days.groupBy("mmsi", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    by_day = Window.partitionBy("mmsi").orderBy("day")
-    earlier = F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    later = F.first("first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    ship = Window.partitionBy("mmsi").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.last("last", ignorenulls=True).over(ship.orderBy("day"))
+    later = F.last("first", ignorenulls=True).over(ship.orderBy(F.desc("day")))
     days = days.select("mmsi", "day", earlier.alias("earlier"), later.alias("later"))
 
-    in_day = Window.partitionBy("mmsi", "day").orderBy("received_at")
-    before = F.last("seen", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("seen", ignorenulls=True).over(in_day.rowsBetween(0, Window.unboundedFollowing))
+    # Both look back, one from each end of the day: a frame that looks ahead is gone through anew
+    # for every row. At equal times, numbers stand before gaps (null comes first).
+    in_day = Window.partitionBy("mmsi", "day").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.last("seen", ignorenulls=True).over(in_day.orderBy("received_at", "gap"))
+    after = F.last("seen", ignorenulls=True).over(in_day.orderBy(F.desc("received_at"), "gap"))
     both = gaps.withColumn("gap", F.lit(True)).unionByName(heard, allowMissingColumns=True)
     both = both.select("*", before.alias("before"), after.alias("after")).where("gap").join(days, ["mmsi", "day"])
     away = lambda c: F.abs(F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col(f"{c}.at").cast("timestamp")))
