@@ -1,6 +1,8 @@
 import json
 from datetime import datetime, timedelta
 
+import pandas as pd
+
 from tidewater.functions.labels import COASTAL_BOXES
 from tidewater.streaming import jobs
 
@@ -40,3 +42,10 @@ def test_late_rows_and_silent_ships_over_several_batches(spark, tmp_path):
     assert last == [(mmsi, box[0], at) for mmsi, at in want]
     again = jobs.region_entries(spark, f"{feed}-all", f"{tmp_path}/t", f"{tmp_path}/c")
     assert sorted((r.mmsi, r.region, r.entered_at) for r in again.collect()) == last
+
+
+def test_waiting_ships_are_judged_together():
+    waiting = json.dumps([[1_715_000_000_000_000, 1, 60.5, 5.0]])
+    ships = pd.DataFrame({"mmsi": ["a", "b", "c"], "inside": ["0" * len(COASTAL_BOXES)] * 3, "waiting": [waiting, waiting, "[]"]})
+    (found,) = jobs._waiting_entries(iter([ships]))
+    assert found["mmsi"].tolist() == ["a", "b"]
