@@ -26,3 +26,8 @@ def test_report_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(emissions.hull_type_comparison(spark, sf0001))
     scans = [line for line in plan.splitlines() if "mrv_reports" in line and "FileScan" in line]
     assert scans and all("verifier_name" not in line and "doc_issue_date" not in line for line in scans)
+
+
+def test_encounters_parse_messages_once(spark, sf0001):
+    # Positions are gone through for the grid's width and again for the pairs.
+    assert "from_json" not in positions.ship_encounters(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
