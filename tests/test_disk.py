@@ -46,7 +46,7 @@ def test_a_feed_is_captured_and_thinned_in_one_shuffle(spark, root):
     assert len(rows) == 4 and sorted(map(tuple, rows)) == sorted(map(tuple, two_steps.drop("loaded_at").collect()))
 
 
-@pytest.mark.parametrize("job", [positions.weather_exposure_per_ship])
+@pytest.mark.parametrize("job", [positions.weather_exposure_per_ship, positions.speed_by_sea_state])
 def test_only_columns_that_a_statistic_needs_are_shuffled(spark, root, job):
     found = job(spark, root)
     assert "destination#" not in plan(found)
