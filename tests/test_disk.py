@@ -51,3 +51,11 @@ def test_only_columns_that_a_statistic_needs_are_shuffled(spark, root, job):
     found = job(spark, root)
     assert "destination#" not in plan(found)
     assert sum(r.positions for r in found.collect()) == 4
+
+
+@pytest.mark.parametrize("job", [positions.hull_speed_in_waves])
+def test_the_feed_is_read_once_for_all_that_is_built_from_it(spark, sf0001, monkeypatch, job):
+    reads, messages = [], C.messages
+    monkeypatch.setattr(C, "messages", lambda *args: reads.append(args) or messages(*args))
+    assert job(spark, sf0001).count() > 0
+    assert len(reads) == 1
