@@ -7,7 +7,7 @@ import pytest
 
 from tidewater.operators import staging
 from tidewater.plans import catalog as C
-from tidewater.plans import positions
+from tidewater.plans import pipelines, positions
 from tidewater.session import prepare
 from tidewater.sources import ais
 
@@ -59,3 +59,15 @@ def test_the_feed_is_read_once_for_all_that_is_built_from_it(spark, sf0001, monk
     monkeypatch.setattr(C, "messages", lambda *args: reads.append(args) or messages(*args))
     assert job(spark, sf0001).count() > 0
     assert len(reads) == 1
+
+
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+
+@pytest.mark.parametrize("job", [pipelines.build_marts])
+def test_shuffle_files_of_finished_steps_are_removed(spark, sf0001, job):
+    before = shuffle_files(spark)
+    assert job(spark, sf0001).count() > 0
+    assert not shuffle_files(spark) - before
