@@ -53,7 +53,7 @@ def test_only_columns_that_a_statistic_needs_are_shuffled(spark, root, job):
     assert sum(r.positions for r in found.collect()) == 4
 
 
-@pytest.mark.parametrize("job", [positions.hull_speed_in_waves])
+@pytest.mark.parametrize("job", [pipelines.failed_check_rows, positions.hull_speed_in_waves])
 def test_the_feed_is_read_once_for_all_that_is_built_from_it(spark, sf0001, monkeypatch, job):
     reads, messages = [], C.messages
     monkeypatch.setattr(C, "messages", lambda *args: reads.append(args) or messages(*args))
