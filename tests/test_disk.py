@@ -7,7 +7,7 @@ import pytest
 
 from tidewater.operators import staging
 from tidewater.plans import catalog as C
-from tidewater.plans import pipelines, positions
+from tidewater.plans import incremental, pipelines, positions
 from tidewater.session import prepare
 from tidewater.sources import ais
 
@@ -66,7 +66,7 @@ def shuffle_files(spark):
     return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
 
 
-@pytest.mark.parametrize("job", [pipelines.build_marts, pipelines.checked_refresh])
+@pytest.mark.parametrize("job", [pipelines.build_marts, pipelines.checked_refresh, incremental.incremental_refresh])
 def test_shuffle_files_of_finished_steps_are_removed(spark, sf0001, job):
     before = shuffle_files(spark)
     assert job(spark, sf0001).count() > 0

@@ -18,7 +18,7 @@ from tidewater.operators import weather as wx
 from tidewater.operators.nearest_weather import HOURS, vessel_voyages
 from tidewater.plans import catalog as C
 from tidewater.plans.pipelines import load_forecasts, load_reports, raw_tables
-from tidewater.session import materialize, prepare, read_table, scratch_path
+from tidewater.session import materialize, prepare, prepare_steps, read_table, scratch_path
 from tidewater.sources import ais
 from tidewater.sources.tables import BatchLog, PartedTable, VersionedTable, among
 
@@ -52,7 +52,7 @@ def load_and_refresh(
     ever loaded, in whatever order it arrived; loading the same rows again changes nothing. The
     registry is given whole; if it changed, all years are rebuilt.
     """
-    prepare(spark)
+    prepare_steps(spark)
     raw = f"{warehouse.rstrip('/')}/raw"
     reports = PartedTable(spark, f"{raw}/emissions").read()
     year = F.col("reporting_period")
@@ -65,10 +65,11 @@ def load_and_refresh(
     if _replace_registry(VersionedTable(spark, f"{raw}/registry"), registry) and reports is not None:
         years |= _values(reports, year)
 
-    captured = materialize(ais.capture_rows(messages, keep_seq=True), "captured")
-    first = captured.agg(F.min("seq")).first()[0]
+    captured, first = ais.capture_rows(messages, keep_seq=True), messages.agg(F.min("seq")).first()[0]
     if first is not None:
-        BatchLog(spark, f"{raw}/positions").write_batch(captured, first)
+        log = BatchLog(spark, f"{raw}/positions")
+        log.write_batch(captured, first)
+        captured = log.read_all(captured.schema).where(F.col("batch") == first)
     forecast = load_forecasts(spark, docs, warehouse)
     forecast_days = _values(forecast, _day("forecast_time"))
     near = (_day("forecast_time", -HOURS), _day("forecast_time"), _day("forecast_time", HOURS))
@@ -80,6 +81,8 @@ def load_and_refresh(
         efficiency.vessel_efficiency(staging.stage_emissions(emissions), staging.stage_registry(rows["registry"])), "efficiency"
     )
     positions = rows["positions"].where(among(_day("received_at").cast("string"), voyage_days))
+    # Written first, so that the disk needn't hold the shuffles of thinning and of the search for forecasts at once.
+    positions = materialize(staging.stage_positions(positions), "stg_positions")
     # Forecasts of the days around are candidates too; days are parts of the table, so others aren't read.
     around = {str(date.fromisoformat(d) + timedelta(days=n)) for d in voyage_days if d for n in (-1, 0, 1)}
     candidates = rows["weather"].where(among(F.col("part"), around)).drop("part", "doc_id")
@@ -87,7 +90,7 @@ def load_and_refresh(
     rebuilt = {
         "vessel_efficiency": (ships, years),
         "fleet_overview": (efficiency.fleet_overview(ships), years),
-        "vessel_voyages": (vessel_voyages(staging.stage_positions(positions), staging.stage_weather(candidates)), voyage_days),
+        "vessel_voyages": (vessel_voyages(positions, staging.stage_weather(candidates)), voyage_days),
         "weather_conditions": (wx.weather_conditions(staging.stage_weather(weather)), forecast_days),
     }
     reports = []
